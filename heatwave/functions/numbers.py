@@ -54,13 +54,14 @@ def parse_double(text: Column | str) -> Column:
 
 def _shortest_digits(x: Column) -> Column:
     """Scientific form ``d.ddde±NN`` with the fewest significant digits that
-    read back to ``x``; each candidate is rounded from the exact binary
-    value, so the first one that reads back is the shortest."""
-    candidates = []
-    for k in range(1, 18):
-        cand = F.format_string(f"%.{k - 1}e", x)
-        candidates.append(F.when(cand.cast("double") == x, cand))
-    return F.coalesce(*candidates)
+    read back to ``x``: candidates with 1 to 17 digits are rounded from the
+    value and the first that reads back is taken.  One higher-order
+    expression, so the generated code stays small."""
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda k: F.call_function("format_string", F.concat(F.lit("%."), k.cast("string"), F.lit("e")), x),
+    )
+    return F.get(F.filter(candidates, lambda c: c.try_cast("double") == x), 0)
 
 
 def _java_layout(sci: Column, x: Column) -> Column:
@@ -103,8 +104,8 @@ def double_text(x: Column | str) -> Column:
     values; null for null.
 
     Spark's cast already prints this form and is shortest except for some
-    values with 16 or more significant digits; only those take the slower
-    search for the shortest digits.
+    values with 16 or more significant digits and for subnormal values; only
+    those take the slower search for the shortest digits.
     """
     v = _col(x)
     s = v.cast("string")
@@ -112,5 +113,7 @@ def double_text(x: Column | str) -> Column:
         F.regexp_replace(F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)", 1), r"\.", ""),
                          "^0+|0+$", "")
     )
-    long_form = ~F.isnan(v) & (F.abs(v) != float("inf")) & (sig >= 16)
+    # Subnormal values are also printed with a spare digit (4.9E-324).
+    subnormal = (F.abs(v) < 2.2250738585072014e-308) & (v != 0)
+    long_form = ~F.isnan(v) & (F.abs(v) != float("inf")) & ((sig >= 16) | subnormal)
     return F.when(long_form, _java_layout(_shortest_digits(v), v)).otherwise(s)

@@ -101,7 +101,8 @@ def keyed_state_job(stream: DataFrame, kind: str, output: str, checkpoint: str)
     out = s.select(*cols, *(["arrival_ts"] if timers else [])).groupBy("id").applyInPandasWithState(
         fn, out_schema, state_schema, "append", timeout
     )
-    return _to_parquet(out, output, checkpoint, kind)
+    flagged = [f.name[: -len(P.NAN_SUFFIX)] for f in out.schema.fields if f.name.endswith(P.NAN_SUFFIX)]
+    return _to_parquet(P.restore_nan(out, flagged), output, checkpoint, kind)
 
 
 def word_count_job(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

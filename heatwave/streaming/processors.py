@@ -16,6 +16,10 @@ own rows, so a timer fires before a later reading of its key is handled.
 Rows of one key within one micro-batch are gathered in memory to be sorted;
 the micro-batch size (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``)
 bounds that.
+
+Arrow turns a pandas NaN into null on the way back to the JVM, so a double
+output that can be NaN travels with a ``<name>_isnan`` flag and
+``restore_nan`` puts the NaN back.
 """
 
 from __future__ import annotations
@@ -24,10 +28,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from heatwave.operators.common import MIN_POSITIVE_DOUBLE
 
+NAN_SUFFIX = "_isnan"
+
+
+def restore_nan(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Put back the NaN values that the flags in ``<name>_isnan`` mark."""
+    for c in columns:
+        df = df.withColumn(c, F.when(F.col(c + NAN_SUFFIX), F.lit(float("nan"))).otherwise(F.col(c)))
+    return df.drop(*[c + NAN_SUFFIX for c in columns])
+
 
 def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
@@ -55,7 +70,9 @@ def running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 # -- running max-by and running reduce ---------------------------------------------
 
-RUNNING_MAX_BY_OUT = "seq long, id string, max_seq long, max_epoch_s long, max_temperature double"
+RUNNING_MAX_BY_OUT = (
+    "seq long, id string, max_seq long, max_epoch_s long, max_temperature double, max_temperature_isnan boolean"
+)
 RUNNING_MAX_BY_STATE = "t double, s long, e long"
 
 
@@ -87,10 +104,11 @@ def running_max_by(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     yield pd.DataFrame({
         "seq": seqs.astype(np.int64), "id": key[0],
         "max_seq": out_s, "max_epoch_s": out_e, "max_temperature": out_t,
+        "max_temperature_isnan": np.isnan(out_t),
     })
 
 
-RUNNING_REDUCE_OUT = "seq long, id string, epoch_s long, max_temperature double"
+RUNNING_REDUCE_OUT = "seq long, id string, epoch_s long, max_temperature double, max_temperature_isnan boolean"
 RUNNING_REDUCE_STATE = "t double"
 
 
@@ -109,12 +127,13 @@ def running_reduce_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
     yield pd.DataFrame({
         "seq": df["seq"].astype("int64"), "id": key[0],
         "epoch_s": df["epoch_s"].astype("int64"), "max_temperature": run,
+        "max_temperature_isnan": np.isnan(run),
     })
 
 
 # -- count window -----------------------------------------------------------------
 
-COUNT_WINDOW_OUT = "seq long, id string, avg_temp double"
+COUNT_WINDOW_OUT = "seq long, id string, avg_temp double, avg_temp_isnan boolean"
 COUNT_WINDOW_STATE = "n long, tail array<double>"
 
 
@@ -142,14 +161,16 @@ def count_window_avg(size: int = 10, slide: int = 2):
                 avgs.append(total / len(window))
         state.update((n0 + len(df), temps[-(size - 1):] if size > 1 else []))
         if seqs:
-            yield pd.DataFrame({"seq": seqs, "id": key[0], "avg_temp": avgs})
+            yield pd.DataFrame({"seq": seqs, "id": key[0], "avg_temp": avgs, "avg_temp_isnan": np.isnan(avgs)})
 
     return process
 
 
 # -- jump alert -----------------------------------------------------------------------
 
-JUMP_OUT = "seq long, id string, prev_temp double, temperature double"
+JUMP_OUT = (
+    "seq long, id string, prev_temp double, temperature double, prev_temp_isnan boolean, temperature_isnan boolean"
+)
 JUMP_STATE = "prev double"
 
 
@@ -171,6 +192,7 @@ def jump_alert(threshold: float = 10.0):
             yield pd.DataFrame({
                 "seq": df["seq"].to_numpy()[hit].astype(np.int64), "id": key[0],
                 "prev_temp": prev[hit], "temperature": temps[hit],
+                "prev_temp_isnan": np.isnan(prev[hit]), "temperature_isnan": np.isnan(temps[hit]),
             })
 
     return process
