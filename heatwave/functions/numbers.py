@@ -109,11 +109,9 @@ def double_text(x: Column | str) -> Column:
     """
     v = _col(x)
     s = v.cast("string")
-    sig = F.length(
-        F.regexp_replace(F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)", 1), r"\.", ""),
-                         "^0+|0+$", "")
-    )
-    # Subnormal values are also printed with a spare digit (4.9E-324).
+    # A non-shortest form has at least 16 significant digits, so at least
+    # 17 characters; shorter strings skip the search.  Subnormal values are
+    # also printed with a spare digit (4.9E-324).
     subnormal = (F.abs(v) < 2.2250738585072014e-308) & (v != 0)
-    long_form = ~F.isnan(v) & (F.abs(v) != float("inf")) & ((sig >= 16) | subnormal)
+    long_form = ~F.isnan(v) & (F.abs(v) != float("inf")) & ((F.length(s) >= 17) | subnormal)
     return F.when(long_form, _java_layout(_shortest_digits(v), v)).otherwise(s)
