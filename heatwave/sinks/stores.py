@@ -112,12 +112,16 @@ def latest_temps(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings).select("id", F.col("temperature").alias("temp"))
 
 
-def merge_statement(table: str, staging: str, key: str = "id", value: str = "temp") -> str:
-    """An idempotent ``MERGE`` of a staging table into the target."""
+def merge_statement(table: str, staging: str, key: str = "id", value: str = "temp", quote: str = '"') -> str:
+    """An idempotent ``MERGE`` of a staging table into the target.  Column
+    names are quoted as Spark's JDBC writer creates them.  SQL compares
+    ``VARCHAR`` values as if padded with spaces, so equal lengths are also
+    required: ids that differ by a trailing space stay different rows."""
+    k, v = f"{quote}{key}{quote}", f"{quote}{value}{quote}"
     return (
-        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-        f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-        f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})"
+        f"MERGE INTO {table} t USING {staging} s ON t.{k} = s.{k} AND LENGTH(t.{k}) = LENGTH(s.{k}) "
+        f"WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
+        f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})"
     )
 
 
