@@ -77,14 +77,16 @@ def split_hot_keys(
     """Add ``_chunk``: 0 for keys with few rows, else the index of the range
     of ``order`` the row falls in.  Chunk numbers grow with ``order``.
 
-    Runs one small aggregation job to find the row counts.
+    Runs one small aggregation job to find the row counts.  Without keys the
+    whole input is one ordered sequence; it is cut into at least one chunk
+    per core once it holds ``MIN_ROWS_TO_SPREAD`` rows.
     """
     keys = tuple(keys)
     if keys:
-        stats = (
-            df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-            .cache()
+        # One row per key; evaluated once here for the totals and again,
+        # lazily, inside the job that uses the hot-key table.
+        stats = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
         )
         total, biggest = stats.agg(F.sum("_n"), F.max("_n")).first()
     else:
@@ -93,14 +95,14 @@ def split_hot_keys(
         biggest = total
     total = total or 0
     target = max(int(rows_per_chunk), math.ceil(total / max_chunks))
+    if not keys and total and _parallel_chunks(df, total) > 1:
+        biggest = max(biggest, target + 1)
     if not biggest or biggest <= target:
-        if stats is not None:
-            stats.unpersist()
         return Chunked(df.withColumns({CHUNK: F.lit(0).cast("bigint"), HOT: F.lit(False)}),
                        keys, order, False)
 
     if not keys:
-        nb = math.ceil(total / target)
+        nb = max(math.ceil(total / target), _parallel_chunks(df, total))
         width = (hi - lo + 1) / nb
         chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
         return Chunked(df.withColumns({CHUNK: chunk, HOT: F.lit(True)}), keys, order, True)
@@ -119,6 +121,18 @@ def split_hot_keys(
     return Chunked(out, keys, order, True)
 
 
+# Below this many rows an ordered pass over the whole input runs in one task.
+MIN_ROWS_TO_SPREAD = 50_000
+
+
+def _parallel_chunks(df: DataFrame, total: int) -> int:
+    """Chunks for an ordered pass over all rows (no key): at least one per
+    core once the input is large enough to be worth spreading."""
+    if total < MIN_ROWS_TO_SPREAD:
+        return 1
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
 

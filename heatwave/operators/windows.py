@@ -240,8 +240,12 @@ def allowed_lateness_firings(
     decreases, so all on-time readings of a window precede its late ones:
     a late firing is the on-time result combined with a running minimum over
     the window's late readings.
+
+    Needs ``spark.checkpoint.dir``.
     """
-    c = classify_lateness(readings, rows_per_chunk=rows_per_chunk, max_chunks=max_chunks, **params)
+    # The classification feeds three consumers; it is written once to the
+    # checkpoint folder instead of being recomputed (a full shuffle) each time.
+    c = classify_lateness(readings, rows_per_chunk=rows_per_chunk, max_chunks=max_chunks, **params).checkpoint()
     on_time = (
         c.filter(F.col("kind") == "on_time")
         .groupBy("id", "window_end_s")
