@@ -62,12 +62,12 @@ def require_all_parsed(malformed: DataFrame, where: str = "input") -> None:
         raise MalformedLineError(f"malformed reading line in {where}: {bad[0].asDict()!r}")
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop copies of landed lines.
 
-    A file listed twice repeats each of its rows exactly, so rows equal in
-    file path and line number are copies and one of each is kept.  A copy
-    under another path is a different file and stays.  The aggregation is
-    partial, so each task drops its local copies before the shuffle.
+    A file listed twice repeats each of its rows exactly, so exact copies
+    are dropped and one of each kept; a copy under another path is a
+    different file and stays.  A hash aggregation on the row, partial per
+    task before the shuffle.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()

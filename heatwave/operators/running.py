@@ -104,13 +104,17 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
     """The last-arrived reading of each sensor: (id, seq, epoch_s,
     temperature).  Arrival decides, not event time.
 
-    A plain grouped maximum of ``(seq, ...)``: partial aggregation keeps one
-    row per sensor and task before the shuffle, so hot sensors cost nothing
-    extra.
+    Grouped maxima by ``seq``: partial aggregation keeps one row per sensor
+    and task before the shuffle, so hot sensors cost nothing extra.
     """
     r = with_temperature(readings)
-    last = F.max(F.struct("seq", "epoch_s", "temperature")).alias("_last")
-    return r.groupBy("id").agg(last).select("id", "_last.seq", "_last.epoch_s", "_last.temperature")
+    # seq is unique, so max_by has no ties; its buffers are primitive, which
+    # keeps the aggregation hash-based.
+    return r.groupBy("id").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("epoch_s", "seq").alias("epoch_s"),
+        F.max_by("temperature", "seq").alias("temperature"),
+    )
 
 
 def keyed_profile(

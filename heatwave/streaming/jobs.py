@@ -190,8 +190,8 @@ def latest_upsert_job(stream: DataFrame, initial_target: DataFrame, target_dir:
         prev = _newest_version(spark, target_dir, below=batch_id)
         base = initial_target if prev is None else spark.read.parquet(prev)
         last = batch.filter(F.col("temperature").isNotNull()).groupBy("id").agg(
-            F.max(F.struct("seq", "temperature")).alias("_l")
-        ).select("id", F.col("_l.temperature").alias("temp"))
+            F.max_by("temperature", "seq").alias("temp")
+        )
         upserted_target(base.select("id", "temp"), last).write.mode("overwrite").parquet(
             f"{target_dir}/version={batch_id}"
         )
