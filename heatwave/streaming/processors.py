@@ -19,7 +19,7 @@ bounds that.
 
 Arrow turns a pandas NaN into null on the way back to the JVM, so a double
 output that can be NaN travels with a ``<name>_isnan`` flag and
-``restore_nan`` puts the NaN back.
+``pandas_bridge.restore_nan`` puts the NaN back.
 """
 
 from __future__ import annotations
@@ -28,21 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from heatwave.operators.common import MIN_POSITIVE_DOUBLE
+from heatwave.operators.pandas_bridge import NAN_SUFFIX, restore_nan
 
-NAN_SUFFIX = "_isnan"
-
-
-def restore_nan(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Put back the NaN values that the flags in ``<name>_isnan`` mark."""
-    for c in columns:
-        df = df.withColumn(c, F.when(F.col(c + NAN_SUFFIX), F.lit(float("nan"))).otherwise(F.col(c)))
-    return df.drop(*[c + NAN_SUFFIX for c in columns])
-
+__all__ = ["NAN_SUFFIX", "restore_nan"]
 
 def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
