@@ -137,7 +137,8 @@ def jdbc_upsert(
 
     The rows are written in parallel to a staging table, then one ``MERGE``
     statement applies them in the database, so the target changes in a
-    single transaction and a replay leaves it unchanged.
+    single transaction and a replay leaves it unchanged.  Databases whose
+    DOUBLE has no NaN or infinities (Derby, MySQL) reject such values.
     """
     staging = staging or f"{table}_staging"
     props = dict(properties or {})
