@@ -36,6 +36,7 @@ from heatwave.operators.ordered import (
     CHUNK,
     DEFAULT_MAX_CHUNKS,
     DEFAULT_ROWS_PER_CHUNK,
+    HOT,
     split_hot_keys,
 )
 
@@ -123,7 +124,10 @@ def running_fold(
             pass
         return pd.DataFrame([list(key) + [pickle.dumps(acc)]])
 
-    totals = ch.df.groupBy(*keys, CHUNK).applyInPandas(chunk_total, f"{key_ddl}, {CHUNK} bigint, _total binary")
+    # Only hot keys have earlier chunks to carry from.
+    totals = ch.df.filter(F.col(HOT)).drop(HOT).groupBy(*keys, CHUNK).applyInPandas(
+        chunk_total, f"{key_ddl}, {CHUNK} bigint, _total binary"
+    )
 
     def prefix(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         rows, acc = [], None
@@ -145,7 +149,7 @@ def running_fold(
         out = [[rec[order], *to_row(acc)] for rec, acc in fold_rows(pdf.drop(columns=["_carry"]), start)]
         return add_flags(pd.DataFrame(out, columns=names), doubles)
 
-    # One row per chunk of each key; chunks are bounded by split_hot_keys.
+    # One row per chunk of each hot key; split_hot_keys bounds the chunks.
     joined = ch.df.join(F.broadcast(carried), keys + [CHUNK], "left")
     out = joined.select(*cols, CHUNK, "_carry").groupBy(*keys, CHUNK).applyInPandas(run, out_ddl)
     return restore_nan(out, doubles)
