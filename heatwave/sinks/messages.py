@@ -21,6 +21,15 @@ def labelled_lines(readings: DataFrame, label: str = "result") -> DataFrame:
     return readings.select("seq", labelled(label, reading_text()).alias("line"))
 
 
+def print_stream(readings: DataFrame, label: str = "result", checkpoint: str | None = None):
+    """Print each reading of a stream as its labelled line on the console,
+    the debugging sink for live runs."""
+    w = labelled_lines(readings, label).select("line").writeStream.format("console").option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.start()
+
+
 def text_messages(readings: DataFrame) -> DataFrame:
     """(seq, value): each reading's text form, to publish without a key."""
     return readings.select("seq", reading_text().alias("value"))

@@ -291,3 +291,24 @@ def ingest_lines_job(lines: DataFrame, readings_out: str, quarantine_out: str, c
             b.unpersist()
 
     return _batch_writer(write, distinct, checkpoint)
+
+
+def fan_out_job(
+    stream: DataFrame,
+    branches: dict[str, Callable[[DataFrame], DataFrame]],
+    out_dir: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Feed one read of a stream to several branches: each micro-batch is
+    persisted once and every branch writes its rows below
+    ``out_dir/<branch>/batch=<id>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        try:
+            for name, branch in branches.items():
+                _write_batch(branch(b), f"{out_dir}/{name}", batch_id)
+        finally:
+            b.unpersist()
+
+    return _batch_writer(write, stream, checkpoint)

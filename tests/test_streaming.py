@@ -114,3 +114,23 @@ def test_restart_without_new_input_adds_nothing(spark, sf001, tmp_path):
         q = jobs.keyed_state_job(jobs.readings_stream(spark, f"{w}/in/*"), "running_count", f"{w}/out", f"{w}/chk")
         jobs.run_until_caught_up(q)
     assert spark.read.parquet(f"{w}/out").count() == src.count()
+
+
+def test_fan_out_job_reads_once_and_writes_each_branch(spark, sf001, tmp_path):
+    from heatwave.operators import lines as line_ops
+    from heatwave.sources.landed import LINES_SCHEMA
+
+    src = reading_lines(spark, sf001).dropDuplicates(["path", "line_no"]).withColumn("_at", F.unix_micros("landed"))
+    w = str(tmp_path)
+    branches = {
+        "lengths": line_ops.line_lengths,
+        "fields": line_ops.line_fields,
+        "prefix": line_ops.prefix_filter_lines,
+    }
+    for _ in land(src, f"{w}/in", "_at", 2):
+        stream = jobs.parquet_stream(spark, f"{w}/in/*", LINES_SCHEMA)
+        jobs.run_until_caught_up(jobs.fan_out_job(stream, branches, f"{w}/out", f"{w}/chk"))
+    lines_ = src.drop("_at")
+    for name, fn in branches.items():
+        got = spark.read.parquet(f"{w}/out/{name}").drop("batch")
+        assert rows_of_spark(got) == rows_of_spark(fn(lines_))
