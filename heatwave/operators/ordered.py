@@ -22,6 +22,11 @@ task.  Here a hot key is cut into chunks of consecutive arrival order:
 
 Cold keys land in chunk 0 with no carry, so for data without hot keys the
 plan is just the plain window.
+
+Chunks are equal ranges of the order column.  Arrival order grows steadily
+with time, so equal ranges hold similar numbers of rows; a key whose rows
+bunch into a short stretch of arrival order gives uneven chunks, and a
+smaller ``rows_per_chunk`` evens them out.
 """
 
 from __future__ import annotations

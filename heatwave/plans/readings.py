@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.operators import alerts, partitioning, routing, running, windows
+from heatwave.operators import alerts, deliveries, partitioning, routing, running, windows
 from heatwave.sinks import messages, stores
 from heatwave.sources.tables import sensor_readings, sensor_temp
 
@@ -39,6 +39,11 @@ def sql_select_where(spark: SparkSession, root: str, sensor: str = SELECTED_SENS
     return spark.sql(SELECT_WHERE_SQL.format(view=READINGS_VIEW, sensor=sensor))
 
 
+def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with redeliveries folded into their first delivery."""
+    return deliveries.first_deliveries(sensor_readings(spark, root))
+
+
 # -- routing and partitioning ------------------------------------------------------
 
 def split_high_low(spark: SparkSession, root: str, selected=("high", "low")) -> DataFrame:

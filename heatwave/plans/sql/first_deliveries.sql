@@ -1,0 +1,2 @@
+SELECT min(seq) AS seq, id, epoch_s, temperature, arg_min(arrival_s, seq) AS arrival_s, count(*) AS deliveries
+FROM sensor_readings GROUP BY id, epoch_s, temperature
