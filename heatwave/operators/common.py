@@ -41,8 +41,3 @@ def join_checked(
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, list(on), how)
-
-
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column frame as a scalar subquery column."""
-    return df.scalar()

@@ -7,7 +7,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from heatwave.functions import double_text, parse_double, parse_long, split_dropping_trailing, utf16_length
 from heatwave.operators.parse import reading_fields

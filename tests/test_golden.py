@@ -176,3 +176,11 @@ def test_keyed_profile_keeps_last_ten(spark):
     row = running.keyed_profile(df).first()
     assert row.readings == 16 and math.isnan(row.max_temperature)
     assert row.last_temps[:9] == [float(i) for i in range(7, 16)] and math.isnan(row.last_temps[9])
+
+
+def test_union_keeps_duplicates(seven):
+    from heatwave.operators.routing import union_all
+
+    both = union_all([seven, seven.filter("id = 'sensor_6'"), seven.select(*reversed(seven.columns))])
+    assert both.count() == 7 + 3 + 7
+    assert both.columns == seven.columns
