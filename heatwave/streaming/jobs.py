@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -188,7 +189,7 @@ def latest_upsert_job(stream: DataFrame, initial_target: DataFrame, target_dir:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         prev = _newest_version(spark, target_dir, below=batch_id)
-        base = initial_target if prev is None else spark.read.parquet(prev)
+        base = initial_target if prev is None else prev
         last = batch.filter(F.col("temperature").isNotNull()).groupBy("id").agg(
             F.max_by("temperature", "seq").alias("temp")
         )
@@ -199,27 +200,25 @@ def latest_upsert_job(stream: DataFrame, initial_target: DataFrame, target_dir:
     return _batch_writer(upsert, stream, checkpoint)
 
 
-def _newest_version(spark: SparkSession, target_dir: str, below: int) -> str | None:
-    """Path of the newest version folder with id below ``below``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+def _newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
+    """Rows of the newest ``version=<n>`` folder below ``below``, or None.
+
+    Versions are written by micro-batch ``n``; every version below the
+    running batch's id was committed before that batch started.
+    """
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    newest = versions.filter(F.col("version") < below).agg(F.max("version")).first()[0]
+    if newest is None:
         return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if v < below and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = v if best is None or v > best else best
-    return None if best is None else f"{target_dir}/version={best}"
+    return versions.filter(F.col("version") == newest).drop("version")
 
 
 def current_target(spark: SparkSession, target_dir: str, initial_target: DataFrame) -> DataFrame:
     newest = _newest_version(spark, target_dir, below=2**62)
-    return initial_target.select("id", "temp") if newest is None else spark.read.parquet(newest)
+    return initial_target.select("id", "temp") if newest is None else newest
 
 
 def event_window_job(stream: DataFrame, output: str, late_output: str, state_dir: str,
@@ -236,9 +235,7 @@ def event_window_job(stream: DataFrame, output: str, late_output: str, state_dir
 
     def classify(batch: DataFrame, batch_id: int) -> None:
         prev = _newest_version(spark, state_dir, below=batch_id)
-        carried = None
-        if prev is not None:
-            carried = spark.read.parquet(prev).first()["max_epoch_s"]
+        carried = None if prev is None else prev.first()["max_epoch_s"]
         b = batch.persist()
         try:
             c = windows.classify_lateness(b, initial_max=carried).persist()
