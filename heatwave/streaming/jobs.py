@@ -75,35 +75,70 @@ def _with_arrival_clock(stream: DataFrame) -> DataFrame:
 
 # -- stateful per-key jobs --------------------------------------------------------------
 
+# kind -> (processor factory, output schema, state schema, readings need a
+# temperature, uses timers)
 STATEFUL = {
-    "running_count": (P.running_count, P.RUNNING_COUNT_OUT, P.RUNNING_COUNT_STATE, False, False),
-    "running_max_by": (P.running_max_by, P.RUNNING_MAX_BY_OUT, P.RUNNING_MAX_BY_STATE, True, False),
-    "running_reduce_max": (P.running_reduce_max, P.RUNNING_REDUCE_OUT, P.RUNNING_REDUCE_STATE, True, False),
-    "count_window_avg": (P.count_window_avg(), P.COUNT_WINDOW_OUT, P.COUNT_WINDOW_STATE, True, False),
-    "jump_alert": (P.jump_alert(), P.JUMP_OUT, P.JUMP_STATE, True, False),
-    "rising_alert": (P.rising_alert(), P.RISING_OUT, P.RISING_STATE, True, True),
-    "followups": (P.followups(), P.FOLLOWUP_OUT, P.FOLLOWUP_STATE, False, True),
+    "running_count": (lambda **_: P.running_count, P.RUNNING_COUNT_OUT, P.RUNNING_COUNT_STATE, False, False),
+    "running_max_by": (lambda **_: P.running_max_by, P.RUNNING_MAX_BY_OUT, P.RUNNING_MAX_BY_STATE, True, False),
+    "running_reduce_max": (lambda **_: P.running_reduce_max, P.RUNNING_REDUCE_OUT, P.RUNNING_REDUCE_STATE,
+                           True, False),
+    "count_window_avg": (P.count_window_avg, P.COUNT_WINDOW_OUT, P.COUNT_WINDOW_STATE, True, False),
+    "jump_alert": (P.jump_alert, P.JUMP_OUT, P.JUMP_STATE, True, False),
+    "rising_alert": (P.rising_alert, P.RISING_OUT, P.RISING_STATE, True, True),
+    "followups": (P.followups, P.FOLLOWUP_OUT, P.FOLLOWUP_STATE, False, True),
 }
 
 
-def keyed_state_job(stream: DataFrame, kind: str, output: str, checkpoint: str) -> StreamingQuery:
+def stamp_arrival(stream: DataFrame) -> DataFrame:
+    """Set ``arrival_s`` to the time each micro-batch starts, the processing
+    clock of a live stream."""
+    return stream.withColumn("arrival_s", F.unix_seconds(F.current_timestamp()))
+
+
+def keyed_state_job(
+    stream: DataFrame,
+    kind: str,
+    output: str,
+    checkpoint: str,
+    live: bool = False,
+    trigger_interval: str = "10 seconds",
+    **params,
+) -> StreamingQuery:
     """Start one of the per-sensor stateful jobs in ``STATEFUL`` over a
-    readings stream, writing its rows to ``output``."""
-    fn, out_schema, state_schema, known_temperature, timers = STATEFUL[kind]
+    readings stream, writing its rows to ``output``; ``params`` go to the
+    processor (thresholds, intervals).
+
+    By default the job replays: ``arrival_s`` is the clock, timers are
+    event-time timeouts, and the run stops once caught up.  With ``live``
+    timers follow the wall clock and the query keeps running with a
+    ``trigger_interval``, so timers fire even while a key is quiet.
+    """
+    factory, out_schema, state_schema, known_temperature, timers = STATEFUL[kind]
+    fn = factory(live=live, **params) if timers else factory(**params)
     s = stream
     if known_temperature:
         s = s.filter(F.col("temperature").isNotNull())
-    if timers:
+    cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
+    if timers and not live:
         s = _with_arrival_clock(s)
+        cols.append("arrival_ts")
         timeout = GroupStateTimeout.EventTimeTimeout
+    elif timers:
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
     else:
         timeout = GroupStateTimeout.NoTimeout
-    cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
-    out = s.select(*cols, *(["arrival_ts"] if timers else [])).groupBy("id").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", timeout
-    )
+    out = s.select(*cols).groupBy("id").applyInPandasWithState(fn, out_schema, state_schema, "append", timeout)
     flagged = [f.name[: -len(P.NAN_SUFFIX)] for f in out.schema.fields if f.name.endswith(P.NAN_SUFFIX)]
-    return _to_parquet(P.restore_nan(out, flagged), output, checkpoint, kind)
+    out = P.restore_nan(out, flagged)
+    if not live:
+        return _to_parquet(out, output, checkpoint, kind)
+    return (
+        out.writeStream.format("parquet").outputMode("append")
+        .option("path", output).option("checkpointLocation", checkpoint)
+        .trigger(processingTime=trigger_interval)
+        .queryName(kind)
+        .start()
+    )
 
 
 def word_count_job(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

@@ -195,9 +195,25 @@ RISING_OUT = "id string, fire_s long"
 RISING_STATE = "has_prev boolean, prev double, due long, fired boolean"
 
 
-def rising_alert(interval_s: int = 10, strict: bool = False):
-    """Processor for the rising-temperature alert with an event-time timeout
-    on the arrival clock (see the module notes)."""
+def _set_timer(state: GroupState, due_s: int, live: bool) -> None:
+    """Arm the key's timeout for ``due_s``: on the arrival clock (event
+    time) in replays, on the wall clock for live streams."""
+    if live:
+        state.setTimeoutDuration(max(1, due_s * 1000 - state.getCurrentProcessingTimeMs()))
+    else:
+        state.setTimeoutTimestamp(due_s * 1000 - 1)
+
+
+def _clock_s(state: GroupState, live: bool) -> int:
+    """The clock a timeout call sees, in epoch seconds."""
+    ms = state.getCurrentProcessingTimeMs() if live else state.getCurrentWatermarkMs()
+    return ms // 1000
+
+
+def rising_alert(interval_s: int = 10, strict: bool = False, live: bool = False):
+    """Processor for the rising-temperature alert.  Timers follow the arrival
+    clock as event time, or the wall clock when ``live`` (see the module
+    notes)."""
 
     def process(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -206,7 +222,7 @@ def rising_alert(interval_s: int = 10, strict: bool = False):
             has_prev, prev, due, fired = False, None, None, False
         fires: list[int] = []
         if state.hasTimedOut:
-            if due is not None and not fired:
+            if due is not None and not fired and due <= _clock_s(state, live):
                 fires.append(int(due))
                 fired = True
         else:
@@ -227,7 +243,7 @@ def rising_alert(interval_s: int = 10, strict: bool = False):
                 has_prev, prev = True, t
         state.update((has_prev, prev, due, fired))
         if due is not None and not fired:
-            state.setTimeoutTimestamp(int(due) * 1000 - 1)
+            _set_timer(state, int(due), live)
         if fires:
             yield pd.DataFrame({"id": key[0], "fire_s": fires})
 
@@ -240,9 +256,10 @@ FOLLOWUP_OUT = "id string, fire_s long, readings long"
 FOLLOWUP_STATE = "dues array<long>, counts array<long>"
 
 
-def followups(delay_s: int = 1):
+def followups(delay_s: int = 1, live: bool = False):
     """Processor for per-key follow-up timers: each reading schedules one at
-    ``arrival_s + delay_s``; equal due times merge and fire once."""
+    ``arrival_s + delay_s``; equal due times merge and fire once.  Timers
+    follow the arrival clock, or the wall clock when ``live``."""
 
     def process(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pending: dict[int, int] = {}
@@ -250,7 +267,7 @@ def followups(delay_s: int = 1):
             pending = dict(zip(state.get[0], state.get[1]))
         out: list[tuple[int, int]] = []
         if state.hasTimedOut:
-            clock = state.getCurrentWatermarkMs() // 1000
+            clock = _clock_s(state, live)
             for d in sorted(pending):
                 if d <= clock:
                     out.append((d, pending.pop(d)))
@@ -264,7 +281,7 @@ def followups(delay_s: int = 1):
         if pending:
             dues = sorted(pending)
             state.update((dues, [pending[d] for d in dues]))
-            state.setTimeoutTimestamp(dues[0] * 1000 - 1)
+            _set_timer(state, dues[0], live)
         else:
             state.remove()
         if out:

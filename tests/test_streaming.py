@@ -134,3 +134,31 @@ def test_fan_out_job_reads_once_and_writes_each_branch(spark, sf001, tmp_path):
     for name, fn in branches.items():
         got = spark.read.parquet(f"{w}/out/{name}").drop("batch")
         assert rows_of_spark(got) == rows_of_spark(fn(lines_))
+
+
+def test_live_rising_alert_fires_on_the_wall_clock(spark, tmp_path):
+    import time
+
+    w = str(tmp_path)
+    # made-up live readings: a rise on sensor "a", then nothing more arrives
+    spark.createDataFrame([(1, "a", 1, 1.0), (2, "a", 2, 2.0)], "seq long, id string, epoch_s long, temperature double") \
+        .write.parquet(f"{w}/in/part-0")
+    stream = jobs.stamp_arrival(
+        jobs.parquet_stream(spark, f"{w}/in/*", "seq long, id string, epoch_s long, temperature double"))
+    started = int(time.time())
+    q = jobs.keyed_state_job(stream, "rising_alert", f"{w}/out", f"{w}/chk", live=True,
+                             trigger_interval="500 milliseconds", interval_s=2)
+    try:
+        rows = []
+        for _ in range(60):
+            time.sleep(0.5)
+            try:
+                rows = spark.read.parquet(f"{w}/out").collect()
+            except Exception:  # the first commit may not have happened yet
+                rows = []
+            if rows:
+                break
+    finally:
+        q.stop()
+    assert [r.id for r in rows] == ["a"]
+    assert started + 1 <= rows[0].fire_s <= int(time.time())
