@@ -256,33 +256,35 @@ def current_target(spark: SparkSession, target_dir: str, initial_target: DataFra
     return initial_target.select("id", "temp") if newest is None else newest
 
 
-def event_window_job(stream: DataFrame, output: str, late_output: str, state_dir: str,
-                     checkpoint: str) -> StreamingQuery:
-    """Coldest reading per sensor and 5-second event-time window with 60 s
-    of allowed lateness; too-late readings go to ``late_output``.
-
-    Each micro-batch is classified against the largest event time of all
-    earlier batches (kept per batch id in ``state_dir``) and continues the
-    watermark through its own rows.  Accepted readings update the windows:
-    the per-batch minima go to ``output``, and ``final_windows`` folds them.
-    """
+ACCEPTED_SCHEMA = "seq bigint, id string, epoch_s bigint, temperature double, window_end_s bigint"
+# Spark's watermark on window ends must never pass a window that can still
+# accept a late reading: accepted windows end after (largest event - 62 s)
+# and window ends run at most 5 s ahead of events, so 70 s is enough.
+WINDOW_STATE_DELAY = "70 seconds"
+
+
+def lateness_job(stream: DataFrame, state_dir: str, late_output: str, checkpoint: str) -> StreamingQuery:
+    """Classify each micro-batch of readings against the largest event time
+    of all earlier batches (kept per batch id below ``state_dir``): accepted
+    readings (on time or late) go to ``state_dir/accepted``, too-late ones
+    to ``late_output``.  Every output is written under the batch id, so a
+    replayed batch replaces its own rows."""
     spark = stream.sparkSession
+    marks = f"{state_dir}/watermark"
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        prev = _newest_version(spark, state_dir, below=batch_id)
+        prev = _newest_version(spark, marks, below=batch_id)
         carried = None if prev is None else prev.first()["max_epoch_s"]
         b = batch.persist()
         try:
             c = windows.classify_lateness(b, initial_max=carried).persist()
-            _write_batch(
-                c.filter(F.col("kind") == "too_late").select("seq", "id", "epoch_s", "temperature", "window_end_s"),
-                late_output, batch_id,
-            )
-            _write_batch(windows.window_min_by(c, ("on_time", "late")), output, batch_id)
+            cols = ["seq", "id", "epoch_s", "temperature", "window_end_s"]
+            _write_batch(c.filter(F.col("kind") == "too_late").select(*cols), late_output, batch_id)
+            _write_batch(c.filter(F.col("kind") != "too_late").select(*cols), f"{state_dir}/accepted", batch_id)
             top = b.filter(F.col("temperature").isNotNull()).agg(F.max("epoch_s").alias("m")).first()["m"]
             newest = top if carried is None else (carried if top is None else max(carried, top))
             spark.createDataFrame([(newest,)], "max_epoch_s bigint").write.mode("overwrite").parquet(
-                f"{state_dir}/version={batch_id}"
+                f"{marks}/version={batch_id}"
             )
             c.unpersist()
         finally:
@@ -291,7 +293,37 @@ def event_window_job(stream: DataFrame, output: str, late_output: str, state_dir
     return _batch_writer(classify, stream, checkpoint)
 
 
+def window_minimum_job(spark: SparkSession, state_dir: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Keep the coldest accepted reading per sensor and window in Spark's
+    state store, emitting each window whenever its minimum changes (update
+    mode); the watermark on window ends drops a window's state once no
+    reading can reach it.  Updates go to ``output`` per micro-batch."""
+    accepted = parquet_stream(spark, f"{state_dir}/accepted/*", ACCEPTED_SCHEMA)
+    coldest = F.min(F.struct(F.col("temperature").alias("t"), F.col("seq").alias("s"), F.col("epoch_s").alias("e")))
+    mins = (
+        accepted.withColumn("_end", F.timestamp_seconds("window_end_s"))
+        .withWatermark("_end", WINDOW_STATE_DELAY)
+        .groupBy("id", "_end")
+        .agg(coldest.alias("_c"))
+        .select(
+            "id", F.unix_seconds("_end").alias("window_end_s"),
+            F.col("_c.s").alias("seq"), F.col("_c.e").alias("epoch_s"), F.col("_c.t").alias("temperature"),
+        )
+    )
+    return _batch_writer(lambda df, b: _write_batch(df, output, b), mins, checkpoint, "update")
+
+
+def run_event_windows(stream: DataFrame, output: str, late_output: str, state_dir: str, checkpoint: str) -> None:
+    """One run of the coldest-reading windows with 60 s of allowed lateness:
+    classify what has arrived, then update the window state; both resume
+    from their checkpoints on the next run."""
+    run_until_caught_up(lateness_job(stream, state_dir, late_output, f"{checkpoint}/lateness"))
+    run_until_caught_up(window_minimum_job(stream.sparkSession, state_dir, output, f"{checkpoint}/windows"))
+
+
 def final_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The final value of every window from the update log (minima only
+    decrease, so the smallest update is the last)."""
     log = spark.read.parquet(output)
     coldest = F.min(F.struct(F.col("temperature").alias("t"), F.col("seq").alias("s"), F.col("epoch_s").alias("e")))
     return log.groupBy("id", "window_end_s").agg(coldest.alias("_c")).select(

@@ -83,9 +83,8 @@ def test_event_window_job(spark, sf001, tmp_path):
     src = sensor_readings(spark, sf001)
     w = str(tmp_path)
     for _ in land(src, f"{w}/in", "seq", 3):
-        q = jobs.event_window_job(jobs.readings_stream(spark, f"{w}/in/*"), f"{w}/out", f"{w}/late",
-                                  f"{w}/state", f"{w}/chk")
-        jobs.run_until_caught_up(q)
+        jobs.run_event_windows(jobs.readings_stream(spark, f"{w}/in/*"), f"{w}/out", f"{w}/late",
+                               f"{w}/state", f"{w}/chk")
     assert rows_of_spark(jobs.final_windows(spark, f"{w}/out")) == rows_of_spark(windows.final_window_min(src))
     late = spark.read.parquet(f"{w}/late").drop("batch")
     assert rows_of_spark(late) == rows_of_spark(windows.late_side_output(src).select(*late.columns))
