@@ -72,6 +72,19 @@ class Chunked:
         return self.window(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
 
 
+# Session settings that override the defaults above.
+ROWS_PER_CHUNK_CONF = "heatwave.ordered.rowsPerChunk"
+MAX_CHUNKS_CONF = "heatwave.ordered.maxChunks"
+
+
+def _setting(df: DataFrame, key: str, given: int, default: int) -> int:
+    """An explicit argument wins; otherwise the session setting, if any."""
+    if given != default:
+        return given
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
+
+
 def split_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,11 +95,15 @@ def split_hot_keys(
     """Add ``_chunk``: 0 for keys with few rows, else the index of the range
     of ``order`` the row falls in.  Chunk numbers grow with ``order``.
 
-    Runs one small aggregation job to find the row counts.  Without keys the
+    ``heatwave.ordered.rowsPerChunk`` and ``heatwave.ordered.maxChunks`` on
+    the session replace the defaults.  Runs one small aggregation job to find
+    the row counts.  Without keys the
     whole input is one ordered sequence; it is cut into at least one chunk
     per core once it holds ``MIN_ROWS_TO_SPREAD`` rows.
     """
     keys = tuple(keys)
+    rows_per_chunk = _setting(df, ROWS_PER_CHUNK_CONF, rows_per_chunk, DEFAULT_ROWS_PER_CHUNK)
+    max_chunks = _setting(df, MAX_CHUNKS_CONF, max_chunks, DEFAULT_MAX_CHUNKS)
     if keys:
         # One row per key; evaluated once here for the totals and again,
         # lazily, inside the job that uses the hot-key table.
