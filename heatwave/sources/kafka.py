@@ -8,6 +8,8 @@ a table of consumed records, batch or streaming.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,29 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "
 def kafka_source(
     spark: SparkSession,
     bootstrap_servers: str,
-    topics: str,
+    topics: str | None = None,
     streaming: bool = True,
     starting_offsets: str = "earliest",
     starting_timestamp: int | None = None,
     min_partitions: int | None = None,
+    assign: dict[str, list[int]] | None = None,
     extra_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Records of ``topics`` (comma-separated) from a Kafka cluster.
+    """Records of ``topics`` (comma-separated), or of the partitions in
+    ``assign`` ({topic: [partition, ...]}), from a Kafka cluster.
 
     Streaming queries keep consumed offsets in their checkpoint, so a
     restart resumes after the last committed batch; ``starting_offsets`` only
-    applies to a query's first run.  ``starting_timestamp`` (epoch ms) seeks
-    every partition to its first record at or after that time.
+    applies to a query's first run (it may also be a JSON map of offsets per
+    partition).  ``starting_timestamp`` (epoch ms) seeks every partition to
+    its first record at or after that time.
     """
     reader = spark.readStream if streaming else spark.read
-    r = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topics)
+    r = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    if assign:
+        r = r.option("assign", json.dumps(assign))
+    else:
+        r = r.option("subscribe", topics)
     if starting_timestamp is not None:
         r = r.option("startingTimestamp", str(starting_timestamp))
     else:

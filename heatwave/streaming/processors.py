@@ -67,34 +67,38 @@ RUNNING_MAX_BY_OUT = (
 RUNNING_MAX_BY_STATE = "t double, s long, e long"
 
 
-def _higher(a: float, b: float) -> bool:
-    """Strictly higher with NaN above every number and equal to NaN."""
-    if np.isnan(a):
-        return not np.isnan(b)
-    if np.isnan(b):
-        return False
-    return a > b
-
-
 def running_max_by(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Held reading = the first row to reach the running maximum, NaN above
+    every number; computed with running maxima over the batch."""
     df = _gather(chunks, ["seq"])
     if df.empty:
         return
-    held = state.get if state.exists else None
-    seqs = df["seq"].to_numpy()
     temps = df["temperature"].to_numpy(dtype=float)
-    epochs = df["epoch_s"].to_numpy()
-    out_s = np.empty(len(df), dtype=np.int64)
-    out_e = np.empty(len(df), dtype=np.int64)
-    out_t = np.empty(len(df), dtype=float)
-    for i in range(len(df)):
-        if held is None or _higher(temps[i], held[0]):
-            held = (float(temps[i]), int(seqs[i]), int(epochs[i]))
-        out_t[i], out_s[i], out_e[i] = held
-    state.update(held)
+    seqs = df["seq"].to_numpy(dtype=np.int64)
+    epochs = df["epoch_s"].to_numpy(dtype=np.int64)
+    if state.exists:
+        t0, s0, e0 = state.get
+        temps = np.concatenate([[t0], temps])
+        seqs = np.concatenate([[s0], seqs])
+        epochs = np.concatenate([[e0], epochs])
+    n = len(temps)
+    nan = np.isnan(temps)
+    # Rank NaN above every number by comparing (is NaN, value) pairs.
+    values = np.where(nan, 0.0, temps)
+    best_nan = np.maximum.accumulate(nan)
+    best_val = np.maximum.accumulate(np.where(nan, -np.inf, values))
+    prev_nan = np.concatenate([[False], best_nan[:-1]])
+    prev_val = np.concatenate([[-np.inf], best_val[:-1]])
+    higher = np.where(prev_nan, False, nan | (values > prev_val))
+    higher[0] = True
+    held = np.maximum.accumulate(np.where(higher, np.arange(n), 0))
+    start = 1 if state.exists else 0
+    h = held[start:]
+    out_t = temps[h]
+    state.update((float(temps[held[-1]]), int(seqs[held[-1]]), int(epochs[held[-1]])))
     yield pd.DataFrame({
-        "seq": seqs.astype(np.int64), "id": key[0],
-        "max_seq": out_s, "max_epoch_s": out_e, "max_temperature": out_t,
+        "seq": seqs[start:], "id": key[0],
+        "max_seq": seqs[h], "max_epoch_s": epochs[h], "max_temperature": out_t,
         "max_temperature_isnan": np.isnan(out_t),
     })
 

@@ -78,3 +78,47 @@ def test_lateness_and_firings_match_model(spark, raw):
     fired = {(r.id, r.window_end_s, r.kind, r.trigger_seq, r.seq)
              for r in windows.allowed_lateness_firings(df, **SMALL).collect()}
     assert fired == models.firings(rows)
+
+
+class FakeState:
+    """In-memory stand-in for a key's group state (made up for the test)."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=40), st.lists(st.integers(1, 6), min_size=1, max_size=8))
+def test_running_max_by_processor_matches_model(raw, cuts):
+    import pandas as pd
+
+    from heatwave.streaming import processors
+
+    rows = [r for r in build(raw) if r[3] is not None and r[1] == "a"]
+    if not rows:
+        return
+    exp = models.running_max_by(rows)
+    state, got, i = FakeState(), {}, 0
+    for size in cuts * 40:
+        if i >= len(rows):
+            break
+        part = pd.DataFrame(rows[i:i + size], columns=["seq", "id", "epoch_s", "temperature", "arrival_s"])
+        i += size
+        for out in processors.running_max_by(("a",), iter([part.sample(frac=1, random_state=1)]), state):
+            for r in out.itertuples(index=False):
+                got[r.seq] = (r.max_temperature, r.max_seq, r.max_epoch_s)
+    assert got.keys() == exp.keys()
+    for k, (t, s, e) in exp.items():
+        gt, gs, ge = got[k]
+        assert (gs, ge) == (s, e) and ((math.isnan(t) and math.isnan(gt)) or t == gt)
