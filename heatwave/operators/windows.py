@@ -30,6 +30,7 @@ from heatwave.operators.ordered import (
     split_hot_keys,
 )
 from heatwave.operators.running import with_temperature
+from heatwave.session import checkpointed
 
 WINDOW_S = 5
 DISORDER_S = 2
@@ -245,7 +246,7 @@ def allowed_lateness_firings(
     """
     # The classification feeds three consumers; it is written once to the
     # checkpoint folder instead of being recomputed (a full shuffle) each time.
-    c = classify_lateness(readings, rows_per_chunk=rows_per_chunk, max_chunks=max_chunks, **params).checkpoint()
+    c = checkpointed(classify_lateness(readings, rows_per_chunk=rows_per_chunk, max_chunks=max_chunks, **params))
     on_time = (
         c.filter(F.col("kind") == "on_time")
         .groupBy("id", "window_end_s")
