@@ -57,9 +57,18 @@ def jump_alerts(
     temperature differs from the sensor's previous one by at least
     ``threshold``, in double arithmetic.  NaN never alerts."""
     _, df = _with_previous(readings, rows_per_chunk, max_chunks)
+    return _jumps_from(df, threshold)
+
+
+def _jump_hit(threshold: float):
     diff = F.abs(F.col("temperature") - F.col("_prev"))
-    hit = F.col("_prev").isNotNull() & ~F.isnan(diff) & (diff >= threshold)
-    return df.filter(hit).select("seq", "id", F.col("_prev").alias("prev_temp"), "temperature", "arrival_s")
+    return F.col("_prev").isNotNull() & ~F.isnan(diff) & (diff >= threshold)
+
+
+def _jumps_from(df: DataFrame, threshold: float) -> DataFrame:
+    return df.filter(_jump_hit(threshold)).select(
+        "seq", "id", F.col("_prev").alias("prev_temp"), "temperature", "arrival_s"
+    )
 
 
 def jump_alert(readings: DataFrame, **params) -> DataFrame:
@@ -76,8 +85,13 @@ def rising_alert(
 ) -> DataFrame:
     """(id, fire_s) for each rising alert; ``strict`` makes a sensor's first
     reading neither a rise nor a drop."""
-    end_of_input = readings.agg(F.max(clock)).scalar()
     ch, df = _with_previous(readings, rows_per_chunk, max_chunks)
+    flagged = _rises_from(readings, ch, df, interval_s, strict, clock)
+    return flagged.filter(F.col("_fires")).select("id", F.col("_fire_s").alias("fire_s"))
+
+
+def _rises_from(readings: DataFrame, ch, df: DataFrame, interval_s: int, strict: bool, clock: str) -> DataFrame:
+    end_of_input = readings.agg(F.max(clock)).scalar()
     t = F.col("temperature")
     prev = F.col("_prev") if strict else F.coalesce(F.col("_prev"), F.lit(MIN_POSITIVE_DOUBLE))
     df = df.withColumns({
@@ -103,7 +117,7 @@ def rising_alert(
     sets_timer = F.col("_rise") & (last_rise.isNull() | (last_drop > last_rise))
     fire = F.col(clock) + interval_s
     fires = sets_timer & (fire <= end_of_input) & (next_drop.isNull() | (next_drop >= fire))
-    return df.filter(fires).select("id", fire.alias("fire_s"))
+    return df.withColumns({"_fires": fires, "_fire_s": fire})
 
 
 def keyed_timer_followups(
@@ -120,14 +134,31 @@ def keyed_timer_followups(
     )
 
 
-def alert_feed(readings: DataFrame, **params) -> DataFrame:
+def alert_feed(
+    readings: DataFrame,
+    threshold: float = JUMP_THRESHOLD,
+    interval_s: int = RISE_INTERVAL_S,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
+) -> DataFrame:
     """Jump and rising alerts in one feed: (kind, id, alert_s, seq).  A jump
     is stamped with its reading's arrival and seq, a rise with its firing
-    time and a null seq."""
-    jumps = jump_alerts(readings, **params).select(
-        F.lit("jump").alias("kind"), "id", F.col("arrival_s").alias("alert_s"), "seq"
-    )
-    rises = rising_alert(readings, **params).select(
-        F.lit("rise").alias("kind"), "id", F.col("fire_s").alias("alert_s"), F.lit(None).cast("bigint").alias("seq")
+    time and a null seq.
+
+    One pass: each reading, paired with its sensor's previous one, yields
+    zero, one or two alerts, which are exploded into rows.
+    """
+    ch, df = _with_previous(readings, rows_per_chunk, max_chunks)
+    flagged = _rises_from(readings, ch, df, interval_s, False, "arrival_s")
+    alert = "struct<kind:string,alert_s:bigint,seq:bigint>"
+    both = F.array_compact(F.array(
+        F.when(_jump_hit(threshold), F.struct(
+            F.lit("jump").alias("kind"), F.col("arrival_s").alias("alert_s"), F.col("seq").alias("seq")
+        )).cast(alert),
+        F.when(F.col("_fires"), F.struct(
+            F.lit("rise").alias("kind"), F.col("_fire_s").alias("alert_s"), F.lit(None).cast("bigint").alias("seq")
+        )).cast(alert),
+    ))
+    return flagged.select("id", F.explode(both).alias("_a")).select(
+        F.col("_a.kind").alias("kind"), "id", F.col("_a.alert_s").alias("alert_s"), F.col("_a.seq").alias("seq")
     )
-    return jumps.unionByName(rises)
