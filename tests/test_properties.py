@@ -122,3 +122,102 @@ def test_running_max_by_processor_matches_model(raw, cuts):
     for k, (t, s, e) in exp.items():
         gt, gs, ge = got[k]
         assert (gs, ge) == (s, e) and ((math.isnan(t) and math.isnan(gt)) or t == gt)
+
+
+class TimedState(FakeState):
+    """Stand-in group state with event-time timeouts (made up for the test)."""
+
+    def __init__(self):
+        super().__init__()
+        self.timeout = None
+        self.timed_out = False
+        self.watermark = 0
+
+    @property
+    def hasTimedOut(self):
+        return self.timed_out
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def remove(self):
+        self.value = None
+
+
+def _run_timed(processor, rows, cuts):
+    """Feed rows to a timer processor in micro-batches, the way a stream with
+    a zero-delay watermark on arrival time does: data first, then timeouts
+    whose time the watermark has passed, with one last pass at the end."""
+    import pandas as pd
+
+    cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
+    states, out, i, wm = {}, [], 0, None
+    batches = []
+    for size in cuts * 50:
+        if i >= len(rows):
+            break
+        batches.append(rows[i:i + size])
+        i += size
+    for batch in batches + [[]]:
+        keys = sorted({r[1] for r in batch})
+        if wm is not None:
+            for key, st in states.items():
+                if key not in keys and st.timeout is not None and st.timeout < wm:
+                    st.timed_out, st.timeout, st.watermark = True, None, wm
+                    out.extend(f for o in processor((key,), iter([]), st) for f in o.itertuples(index=False))
+                    st.timed_out = False
+        for key in keys:
+            st = states.setdefault(key, TimedState())
+            st.timeout, st.watermark = None, wm or 0
+            part = pd.DataFrame([r for r in batch if r[1] == key], columns=cols).sample(frac=1, random_state=2)
+            out.extend(f for o in processor((key,), iter([part]), st) for f in o.itertuples(index=False))
+        if batch:
+            top = max(r[4] for r in batch) * 1000
+            wm = top if wm is None else max(wm, top)
+    return out
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=40), st.lists(st.integers(1, 6), min_size=1, max_size=8), st.booleans())
+def test_rising_processor_matches_model(raw, cuts, strict):
+    from heatwave.streaming import processors
+
+    rows = [r for r in build(raw) if r[3] is not None]
+    if not rows:
+        return
+    got = sorted((f.id, f.fire_s) for f in _run_timed(processors.rising_alert(strict=strict), rows, cuts))
+    end = max(r[4] for r in build(raw))
+    exp = [x for x in models.rising(rows, strict=strict) if x[1] <= end]
+    assert got == exp
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=40), st.lists(st.integers(1, 6), min_size=1, max_size=8))
+def test_count_window_and_jump_processors_match_model(raw, cuts):
+    import pandas as pd
+
+    from heatwave.streaming import processors
+
+    rows = [r for r in build(raw) if r[3] is not None]
+    cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
+    window, jump = processors.count_window_avg(), processors.jump_alert()
+    states = {"w": {}, "j": {}}
+    got_w, got_j, i = {}, [], 0
+    for size in cuts * 50:
+        if i >= len(rows):
+            break
+        batch = rows[i:i + size]
+        i += size
+        for key in sorted({r[1] for r in batch}):
+            part = pd.DataFrame([r for r in batch if r[1] == key], columns=cols).sample(frac=1, random_state=3)
+            for o in window((key,), iter([part]), states["w"].setdefault(key, FakeState())):
+                got_w.update(zip(o["seq"], o["avg_temp"]))
+            for o in jump((key,), iter([part]), states["j"].setdefault(key, FakeState())):
+                got_j.extend(o["seq"])
+    exp_w = models.count_windows(rows)
+    assert got_w.keys() == exp_w.keys()
+    assert all((math.isnan(v) and math.isnan(got_w[k])) or v == got_w[k] for k, v in exp_w.items())
+    assert sorted(got_j) == models.jumps(rows)
