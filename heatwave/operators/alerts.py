@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwave.operators.common import MIN_POSITIVE_DOUBLE, strictly_greater, strictly_less
-from heatwave.operators.ordered import DEFAULT_MAX_CHUNKS, DEFAULT_ROWS_PER_CHUNK, carry, split_hot_keys
+from heatwave.operators.ordered import DEFAULT_MAX_CHUNKS, DEFAULT_ROWS_PER_CHUNK, Chunked, carry, split_hot_keys
 from heatwave.operators.running import with_temperature
 
 JUMP_THRESHOLD = 10.0
@@ -37,7 +37,7 @@ RISE_INTERVAL_S = 10
 FOLLOWUP_DELAY_S = 1
 
 
-def _with_previous(readings: DataFrame, rows_per_chunk: int, max_chunks: int):
+def _with_previous(readings: DataFrame, rows_per_chunk: int, max_chunks: int) -> tuple[Chunked, DataFrame]:
     """Readings with known temperature plus ``_prev``: the temperature of the
     sensor's previous reading (null for its first)."""
     r = with_temperature(readings)
@@ -90,7 +90,9 @@ def rising_alert(
     return flagged.filter(F.col("_fires")).select("id", F.col("_fire_s").alias("fire_s"))
 
 
-def _rises_from(readings: DataFrame, ch, df: DataFrame, interval_s: int, strict: bool, clock: str) -> DataFrame:
+def _rises_from(
+    readings: DataFrame, ch: Chunked, df: DataFrame, interval_s: int, strict: bool, clock: str
+) -> DataFrame:
     end_of_input = readings.agg(F.max(clock)).scalar()
     t = F.col("temperature")
     prev = F.col("_prev") if strict else F.coalesce(F.col("_prev"), F.lit(MIN_POSITIVE_DOUBLE))
