@@ -13,7 +13,8 @@ would put a hot key into one task:
   must be associative (order is kept, commutativity is not needed), so a
   hot key is folded chunk by chunk and each chunk starts from the fold of
   the key's earlier chunks.
-* ``window_apply``: a function of all rows of one key and time window.
+* ``window_apply``: a function of all rows of one key and time window
+  (the window's rows must fit in one task).
 
 Accumulators and reduced values cross between steps pickled, so they may be
 any picklable Python value.  Double results keep NaN (see ``pandas_bridge``).
@@ -165,7 +166,12 @@ def window_apply(
 ) -> DataFrame:
     """Call ``fn(key, window_start_s, window_end_s, rows)`` once per key and
     tumbling window of ``clock`` (epoch seconds) with all the window's rows.
-    A window holds ``size_s`` seconds of one key, which bounds the group."""
+
+    A whole-window function needs the window's rows in one task, so the rows
+    of one key in ``size_s`` seconds must fit in a task's memory; a hot key
+    with a long window can exceed that.  When the result is mergeable (counts,
+    sums, extremes), ``aggregate_with`` over (key, window) has no such limit.
+    """
     start = F.col(clock) - F.pmod(F.col(clock), F.lit(size_s))
     with_window = df.withColumn("_window_start", start)
 
