@@ -64,7 +64,9 @@ def alert_messages(feed: DataFrame) -> DataFrame:
     key the sensor id, value a compact JSON object of the alert."""
     return feed.select(
         F.encode(F.col("id"), "UTF-8").alias("key"),
-        F.encode(F.to_json(F.struct("kind", "id", "alert_s", "seq")), "UTF-8").alias("value"),
+        # Every message carries all four fields; a rise has "seq": null.
+        F.encode(F.to_json(F.struct("kind", "id", "alert_s", "seq"), {"ignoreNullFields": "false"}), "UTF-8")
+        .alias("value"),
         "alert_s",
     )
 

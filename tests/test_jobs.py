@@ -68,9 +68,11 @@ def test_alert_messages(spark, sf001):
     feed = sensor_alert_feed(spark, sf001)
     msgs = jobs.alert_messages(feed).collect()
     assert len(msgs) == feed.count()
-    first = json.loads(bytes(msgs[0].value))
-    assert list(first) == ["kind", "id", "alert_s", "seq"]
-    assert bytes(msgs[0].key).decode() == first["id"]
+    for m in msgs:
+        body = json.loads(bytes(m.value))
+        assert list(body) == ["kind", "id", "alert_s", "seq"]
+        assert bytes(m.key).decode() == body["id"]
+        assert (body["seq"] is None) == (body["kind"] == "rise")
 
 
 def _land_records(spark, src, folder, parts=3):
