@@ -50,10 +50,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the session's checkpoint folder: a reliable
     copy that cuts lineage, so later consumers neither recompute it nor lose
     it with an executor.  Applies ``spark.checkpoint.dir`` to the context
-    first when only the session setting names it."""
+    first when only the session setting names it.  Without a checkpoint
+    folder the frame is returned as it is: consumers then recompute it from
+    its lineage, with the same result."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
     return df.checkpoint()
 
 
