@@ -5,9 +5,10 @@ Every function takes the session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatwave.llm import grammar, packing
+from heatwave.llm import contamination, grammar, language, neardup, packing, topk, toxicity, urlrules
 from heatwave.llm.tokens import tokenizer_path
 from heatwave.session import new_work_dir
 from heatwave.sources.tables import table_path
@@ -28,3 +29,62 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return packing.packed_documents(table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest integer inner products for every hundredth vector."""
+    vectors = topk.quantized(table(spark, root, "embeddings"), "vec_id", "embedding", scale=1024)
+    found = topk.top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The longest URL rule for every page, and its verdict."""
+    pages = table(spark, root, "pages").select(
+        F.col("page_id").alias("id"), urlrules.url_host(F.col("url")).alias("host"),
+        urlrules.url_path(F.col("url")).alias("path"))
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlrules.judged_urls(pages, rules).withColumnRenamed("id", "page_id")
+
+
+def fold(parts: int) -> Column:
+    """The part of ``parts`` that a document's id falls into."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """Language of each document, learned from documents outside fold 1 of 3."""
+    return language.identified(docs, language.fit(docs.where(fold(3) != 1)))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    found = identify_languages(table(spark, root, "documents"))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity of each document, learned from labels outside fold 0 of 5."""
+    return toxicity.scored(docs, toxicity.fit(docs, labels.where(fold(5) != 0)))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, with the examples that say so."""
+    found = score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-copies among all documents, by four-word shingles."""
+    found = neardup.near_duplicates(table(spark, root, "documents"), words=4)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, with how much of each."""
+    return contamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
