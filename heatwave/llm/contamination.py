@@ -35,7 +35,7 @@ def item_words(items: DataFrame) -> DataFrame:
                     for x in (words, [gram_hashes(w, GRAM) for w in words])]
         return pa.record_batch([part.column("item_id"), *as_lists], ["item_id", "words", "grams"])
 
-    rows = items.where("item_id is not null").select(F.col("item_id").cast("bigint"), "text")
+    rows = items.where("item_id is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text"))
     return map_text(rows, run, "item_id bigint, words array<bigint>, grams array<bigint>").where("size(words) > 0")
 
 
@@ -63,7 +63,7 @@ def shared_passages(docs: DataFrame, bits: np.ndarray, reach: int) -> DataFrame:
                                 *[pa.array(x, pa.list_(pa.int64())) for x in lists]],
                                ["doc_id", "start", "words", "places", "grams"])
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
     return map_text(rows, run, "doc_id bigint, start bigint, words array<bigint>, places array<bigint>, grams array<bigint>")
 
 

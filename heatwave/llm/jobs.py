@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.llm import contamination, grammar, language, neardup, packing, topk, toxicity, urlrules
+from heatwave.llm import contamination, grammar, html, language, neardup, packing, quality, topk, toxicity, urlrules
 from heatwave.llm.tokens import tokenizer_path
 from heatwave.session import new_work_dir
 from heatwave.sources.tables import table_path
@@ -88,3 +88,17 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, with how much of each."""
     return contamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html", urlrules.url_host(F.col("url")).alias("host"))
+    return html.extracted(pages)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, with its source as the site and its language
+    as the section; learned from labels outside fold 0 of 5."""
+    docs = table(spark, root, "documents")
+    model = quality.fit(docs, table(spark, root, "labels").where(fold(5) != 0))
+    return quality.graded(docs.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section")), model)

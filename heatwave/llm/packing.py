@@ -143,6 +143,8 @@ def pack(pieces: DataFrame, size: int = 2048, step: int = 8, chunks: int = 256)
     pieces is not ranked in one task.  ``pieces`` is read more than once; pass
     a table or a checkpointed frame.  No pieces give no rows.
     """
+    if size % step:
+        raise ValueError("step must divide size")
     classed = pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int")).withColumn(
         "_chunk", F.pmod(F.xxhash64("doc_id", "start"), F.lit(chunks)).cast("int"))
     counts = classed.groupBy("_class", "_chunk").count()
