@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 25
+BITS = 23
 _MASK = (1 << BITS) - 1
 
 

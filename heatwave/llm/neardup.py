@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,7 +23,9 @@ from heatwave.llm.marks import bitmap, marked
 from heatwave.llm.text import gram_hashes, map_text, mixed, word_hashes
 from heatwave.session import checkpointed
 
-BANDS, ROWS = 32, 5
+BANDS, ROWS = 46, 7
+#: Most pairs that are broadcast.
+FEW_PAIRS = 200_000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32)
@@ -35,31 +37,38 @@ def shingle_sets(part: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return [np.unique(gram_hashes(hashes[a:b], words)) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
-    """One hash for each band of the min-max signature."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each band of the min-max signature, and a sketch of four
+    bits from each of its values."""
     folded = (shingles >> np.uint64(32)).astype(np.uint32)
     values = folded[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]
-    signature = np.concatenate([values.min(axis=1), values.max(axis=1)]).astype(np.uint64).reshape(BANDS, ROWS)
+    values = np.concatenate([values.min(axis=1), values.max(axis=1)]).astype(np.uint64)
+    nibbles = np.zeros(-(-len(values) // 16) * 16, np.uint64)
+    nibbles[:len(values)] = mixed(values) & np.uint64(15)
+    sketch = np.bitwise_or.reduce(nibbles.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1)
+    values = values.reshape(BANDS, ROWS)
     h = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
-        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + signature[:, k])
-    return h.astype(np.int64)
+        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + values[:, k])
+    return h.astype(np.int64), sketch.astype(np.int64)
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``bands``;
-    the last two are null for a text without words."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets), ``bands`` and
+    ``sketch``; the last three are null for a text without words."""
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(part, words)
         ids = [[int(np.bitwise_xor.reduce(mixed(s + np.uint64(k))).astype(np.int64)) for k in (1, 2)]
                if len(s) else None for s in sets]
+        made = [signature(s) if len(s) else (None, None) for s in sets]
         return pa.record_batch({
             "doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array(ids, pa.list_(pa.int64())),
-            "bands": pa.array([bands(s) if len(s) else None for s in sets], pa.list_(pa.int64()))})
+            "bands": pa.array([b for b, _ in made], pa.list_(pa.int64())),
+            "sketch": pa.array([k for _, k in made], pa.list_(pa.int64()))})
 
-    return map_text(docs, run, "doc_id bigint, n_shingles bigint, set_id array<bigint>, bands array<bigint>")
+    return map_text(docs, run, "doc_id bigint, n_shingles bigint, set_id array<bigint>, bands array<bigint>, sketch array<bigint>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -92,19 +101,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     prints = checkpointed(fingerprints(docs, words))
     sets = checkpointed(prints.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")))
     buckets = sets.select(F.explode("bands").alias("bucket"), "id", "n")
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = checkpointed(buckets.join(shared, "bucket"))
     shingles = checkpointed(_sets_of(docs, members.select("id").distinct(), words))
-    group = components_of_members(members, shingles, percent)
+    sketches = sets.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi")
+    group = components_of_members(members, sketches, shingles, percent)
     found = sets.join(group, F.col("id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return prints.join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def components_of_members(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches leave it open that the sets reach ``percent``.
+
+    Of the 322 signature values a pair at the limit shares ``percent`` on
+    average; the bound lies over five standard deviations lower.
+    """
+    values = BANDS * ROWS
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    share = percent / 100
+    return apart <= 2 * values * (1 - share + 7 * (share * (1 - share) / values) ** 0.5)
+
+
+def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b`` and the ``sum`` of their sizes) whose full sets are
+    alike enough.  Few pairs are broadcast, so that only their sets move."""
+
+    def both(pairs: DataFrame, values: DataFrame, column: str, few: bool) -> DataFrame:
+        for side in ("a", "b"):
+            own = values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
+            if few:
+                own = own.join(F.broadcast(pairs.select(side).distinct()), side, "left_semi")
+            pairs = pairs.join(own, side)
+        return pairs
+
+    sketched = both(pairs, sketches, "sketch", False)
+    likely = checkpointed(sketched.where(_alike("sketch_a", "sketch_b", percent)).select("a", "b", "sum"))
+    full = both(likely, shingles, "shingles", likely.count() <= FEW_PAIRS)
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return full.where(common * 100 >= (F.col("sum") - common) * percent).select("a", "b")
+
+
+def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Compare the ``members`` (``bucket``, ``id``, ``n``) of each bucket until all
     are connected or compared; returns ``node`` and ``component``."""
     order = Window.partitionBy("bucket").orderBy("n", "id")
@@ -126,10 +168,7 @@ def components_of_members(members: DataFrame, shingles: DataFrame, percent: int)
         pairs = (live.join(centre, "bucket").where("place > pa and comp <> ca")
                  .where(F.least("n", "na") * 100 >= F.greatest("n", "na") * percent)
                  .select("a", F.col("id").alias("b"), (F.col("n") + F.col("na")).alias("sum")).distinct())
-        compared = (pairs.join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-                    .join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a"))
-        both = F.size(F.array_intersect("sa", "sb"))
-        new = compared.where(both * 100 >= (F.col("sum") - both) * percent).select("a", "b")
+        new = linked(pairs, sketches, shingles, percent)
         links = checkpointed(new if links is None else new.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         group = components(links)
         first, last = last, 2 * last + 1
