@@ -10,6 +10,7 @@ requests.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -112,50 +113,55 @@ def latest_temps(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings).select("id", F.col("temperature").alias("temp"))
 
 
-def merge_statement(table: str, staging: str, key: str = "id", value: str = "temp", quote: str = '"') -> str:
-    """An idempotent ``MERGE`` of a staging table into the target.  Column
-    names are quoted as Spark's JDBC writer creates them.  SQL compares
-    ``VARCHAR`` values as if padded with spaces, so equal lengths are also
-    required: ids that differ by a trailing space stay different rows."""
-    k, v = f"{quote}{key}{quote}", f"{quote}{value}{quote}"
-    return (
-        f"MERGE INTO {table} t USING {staging} s ON t.{k} = s.{k} AND LENGTH(t.{k}) = LENGTH(s.{k}) "
-        f"WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
-        f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})"
-    )
-
+def upsert_statements(url: str, table: str, staging: str, key: str = "id", value: str = "temp") -> tuple[str, str]:
+    """The statements that create an empty ``staging`` table with the column
+    types of ``table``, and that upsert its rows into ``table``.
 
-def jdbc_upsert(
-    spark: SparkSession,
-    latest: DataFrame,
-    url: str,
-    table: str,
-    staging: str | None = None,
-    properties: dict[str, str] | None = None,
-) -> None:
+    MySQL and MariaDB update through ``table``'s unique key; others use a
+    ``MERGE``.  Column names are quoted as Spark's JDBC writer creates them.
+    Standard SQL compares ``VARCHAR`` values as if padded with spaces, so the
+    ``MERGE`` also asks for equal lengths: ids that differ by a trailing space
+    stay different rows.
+    """
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        k, v = f"`{key}`", f"`{value}`"
+        return (f"CREATE TABLE {staging} AS SELECT {k}, {v} FROM {table} WHERE 1 = 0",
+                f"INSERT INTO {table} ({k}, {v}) SELECT {k}, {v} FROM {staging} "
+                f"ON DUPLICATE KEY UPDATE {v} = VALUES({v})")
+    k, v = f'"{key}"', f'"{value}"'
+    return (f"CREATE TABLE {staging} AS SELECT {k}, {v} FROM {table} WITH NO DATA",
+            f"MERGE INTO {table} t USING {staging} s ON t.{k} = s.{k} AND LENGTH(t.{k}) = LENGTH(s.{k}) "
+            f"WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
+            f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})")
+
+
+def jdbc_upsert(spark: SparkSession, latest: DataFrame, url: str, table: str,
+                properties: dict[str, str] | None = None) -> None:
     """Upsert (id, temp) rows into ``table`` over JDBC.
 
-    The rows are written in parallel to a staging table, then one ``MERGE``
-    statement applies them in the database, so the target changes in a
-    single transaction and a replay leaves it unchanged.  Databases whose
+    The rows are written in parallel to a staging table of this run's own,
+    then one statement applies them in the database, so the target changes in
+    a single transaction and a replay leaves it unchanged.  Databases whose
     DOUBLE has no NaN or infinities (Derby, MySQL) reject such values.
     """
-    staging = staging or f"{table}_staging"
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    create, upsert = upsert_statements(url, table, staging)
     props = dict(properties or {})
-    (
-        latest.select("id", "temp").write.mode("overwrite")
-        .option("createTableColumnTypes", "id VARCHAR(256), temp DOUBLE")
-        .option("batchsize", "1000")
-        .jdbc(url, staging, properties=props)
-    )
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, _java_props(jvm, props))
     try:
-        conn.setAutoCommit(False)
-        stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging))
-        conn.commit()
-        stmt.close()
+        statement = conn.createStatement()
+        statement.executeUpdate(create)
+        try:
+            latest.select("id", "temp").write.mode("append").option("batchsize", "1000").jdbc(
+                url, staging, properties=props)
+            conn.setAutoCommit(False)
+            statement.executeUpdate(upsert)
+            conn.commit()
+        finally:
+            conn.setAutoCommit(True)
+            statement.executeUpdate(f"DROP TABLE {staging}")
+            statement.close()
     finally:
         conn.close()
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,18 +22,21 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from heatwave.operators import windows
 from heatwave.operators.parse import split_parsed
 from heatwave.operators.words import tokens
-from heatwave.sinks.stores import upserted_target
+from heatwave.session import folder_exists
+from heatwave.sinks.stores import jdbc_upsert, upserted_target
 from heatwave.sources.tables import COLUMNS
 from heatwave.streaming import processors as P
 
 READINGS_SCHEMA = "seq bigint, id string, epoch_s bigint, temperature double, arrival_s bigint"
 TEXT_LINES_SCHEMA = "line_id bigint, path string, line_no bigint, value string"
-RUN_TIMEOUT_S = 600
+# The file source ignores files older than this, counted from the newest one
+# seen.  Ten years keeps files that land late; seen paths are remembered as long.
+MAX_FILE_AGE = "3650d"
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files landing in ``folder``, oldest first."""
-    r = spark.readStream.schema(schema)
+    r = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
@@ -44,11 +46,12 @@ def readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return parquet_stream(spark, folder, READINGS_SCHEMA, max_files_per_trigger).select(*COLUMNS["sensor_readings"])
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = RUN_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` run to finish; stop it if it overruns."""
+def run_until_caught_up(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` run to finish, however long it takes; with
+    ``timeout_s``, stop it and raise when it overruns."""
     try:
         finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is not None and not finished:
             raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     finally:
         query.stop()
@@ -68,9 +71,15 @@ def _to_parquet(df: DataFrame, output: str, checkpoint: str, name: str | None =
 
 
 def _with_arrival_clock(stream: DataFrame) -> DataFrame:
-    """Arrival seconds as an event-time column with a zero-delay watermark,
-    so timers follow the largest arrival seen."""
-    return stream.withColumn("arrival_ts", F.timestamp_seconds("arrival_s")).withWatermark("arrival_ts", "0 seconds")
+    """Arrival seconds as an event-time column whose watermark is the largest
+    arrival seen, so timers follow it.
+
+    Spark drops rows at or below the watermark, and many readings share an
+    arrival second.  They are stamped one millisecond into their second, so
+    those that come after a restart still lie above it.
+    """
+    stamped = F.timestamp_millis(F.col("arrival_s") * 1000 + 1)
+    return stream.withColumn("arrival_ts", stamped).withWatermark("arrival_ts", "1 millisecond")
 
 
 # -- stateful per-key jobs --------------------------------------------------------------
@@ -151,11 +160,12 @@ def word_count_job(lines: DataFrame, output: str, checkpoint: str) -> StreamingQ
 
 
 def select_where_sql_job(spark: SparkSession, stream: DataFrame, sql: str, view: str, output: str,
-                         checkpoint: str) -> StreamingQuery:
+                         checkpoint: str, args: dict | None = None) -> StreamingQuery:
     """Register the stream as ``view``, run ``sql`` over it and append the
-    result: a filter and projection, so every row is final when emitted."""
+    result: a filter and projection, so every row is final when emitted.
+    ``args`` are the values of the text's named parameters."""
     stream.createOrReplaceTempView(view)
-    return _to_parquet(spark.sql(sql), output, checkpoint, "select_where")
+    return _to_parquet(spark.sql(sql, args=args), output, checkpoint, "select_where")
 
 
 # -- foreachBatch jobs ------------------------------------------------------------------------
@@ -170,8 +180,8 @@ def _batch_writer(fn: Callable[[DataFrame, int], None], stream: DataFrame, check
     )
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch={batch_id}")
 
 
 def window_count_job(stream: DataFrame, output: str, checkpoint: str, size_s: int = 15) -> StreamingQuery:
@@ -235,16 +245,28 @@ def latest_upsert_job(stream: DataFrame, initial_target: DataFrame, target_dir:
     return _batch_writer(upsert, stream, checkpoint)
 
 
+def database_upsert_job(stream: DataFrame, url: str, table: str, checkpoint: str,
+                        properties: dict[str, str] | None = None) -> StreamingQuery:
+    """Upsert each sensor's latest temperature into a relational table after
+    every micro-batch.  A replayed batch sets the same values again."""
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        last = batch.filter(F.col("temperature").isNotNull()).groupBy("id").agg(
+            F.max_by("temperature", "seq").alias("temp"))
+        jdbc_upsert(batch.sparkSession, last, url, table, properties)
+
+    return _batch_writer(upsert, stream, checkpoint)
+
+
 def _newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
     """Rows of the newest ``version=<n>`` folder below ``below``, or None.
 
     Versions are written by micro-batch ``n``; every version below the
     running batch's id was committed before that batch started.
     """
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
+    if not folder_exists(spark, folder):
         return None
+    versions = spark.read.parquet(folder)
     newest = versions.filter(F.col("version") < below).agg(F.max("version")).first()[0]
     if newest is None:
         return None
@@ -332,29 +354,45 @@ def final_windows(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def ingest_lines_job(lines: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str,
-                     copy_delay: str = "1 hour") -> StreamingQuery:
+TAKEN_SCHEMA = "path string, line_no bigint, batch bigint, day date"
+
+
+def _taken_before(spark: SparkSession, folders: list[str], days: list, batch_id: int) -> DataFrame:
+    """(path, line_no) of the lines that earlier batches wrote for ``days``."""
+    known = spark.createDataFrame([], TAKEN_SCHEMA)
+    for folder in folders:
+        if folder_exists(spark, folder):
+            known = known.unionByName(spark.read.schema(TAKEN_SCHEMA).parquet(folder))
+    return known.filter((F.col("batch") < batch_id) & F.col("day").isin(days)).select("path", "line_no")
+
+
+def ingest_lines_job(lines: DataFrame, readings_out: str, quarantine_out: str, checkpoint: str) -> StreamingQuery:
     """Parse a stream of landed lines into a readings table and a quarantine.
 
-    A file listed twice repeats its lines with the same landing time, so
-    copies are dropped by (path, line_no, landed); the watermark on the
-    landing time lets that state expire.  A copy under a new path is a new
-    file and is kept.  Each micro-batch writes both outputs under its batch
-    id, so a replayed batch replaces its own rows.
+    A file listed twice repeats its lines with the same landing time; they are
+    taken once, however late the second listing comes.  For that, outputs are
+    partitioned by landing day and each micro-batch leaves out lines that
+    earlier ones wrote for its days.  A file that lands late is kept, and a
+    copy under a new path is a new file.  Each micro-batch writes both outputs
+    under its batch id, so a replayed batch replaces its own rows.
     """
-    distinct = lines.withWatermark("landed", copy_delay).dropDuplicates(["path", "line_no", "landed"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
+        new = batch.dropDuplicates(["path", "line_no"]).withColumn("day", F.to_date("landed"))
+        days = [r.day for r in new.select("day").distinct().collect()]
+        taken = _taken_before(batch.sparkSession, [readings_out, quarantine_out], days, batch_id)
+        b = new.join(taken, ["path", "line_no"], "left_anti").persist()
         try:
             accepted, malformed = split_parsed(b)
-            _write_batch(accepted.select("path", "line_no", "landed", "id", "epoch_s", "temperature"),
-                         readings_out, batch_id)
-            _write_batch(malformed.select("path", "line_no", "landed", "value"), quarantine_out, batch_id)
+            landing_day = F.to_date("landed").alias("day")
+            _write_batch(accepted.select("path", "line_no", "landed", "id", "epoch_s", "temperature", landing_day),
+                         readings_out, batch_id, "day")
+            _write_batch(malformed.select("path", "line_no", "landed", "value", landing_day),
+                         quarantine_out, batch_id, "day")
         finally:
             b.unpersist()
 
-    return _batch_writer(write, distinct, checkpoint)
+    return _batch_writer(write, lines, checkpoint)
 
 
 def fan_out_job(

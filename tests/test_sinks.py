@@ -88,9 +88,21 @@ def test_bulk_documents(spark, sf001, tmp_path):
     assert again == set(ids)
 
 
-def test_merge_statement():
-    sql = stores.merge_statement("sensor_temp", "staging")
-    assert sql.startswith('MERGE INTO sensor_temp t USING staging s ON t."id" = s."id"')
+def test_upsert_statements():
+    _, merge = stores.upsert_statements("jdbc:derby:db", "sensor_temp", "staging")
+    assert merge.startswith('MERGE INTO sensor_temp t USING staging s ON t."id" = s."id"')
+    _, mysql = stores.upsert_statements("jdbc:mysql://db/test", "sensor_temp", "staging")
+    assert mysql == ("INSERT INTO sensor_temp (`id`, `temp`) SELECT `id`, `temp` FROM staging "
+                     "ON DUPLICATE KEY UPDATE `temp` = VALUES(`temp`)")
+
+
+def test_ids_longer_than_usual_are_upserted(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    long_id = "sensor_" + "9" * 400
+    spark.createDataFrame([("sensor_1", 1.0)], "id string, temp double").write.option(
+        "createTableColumnTypes", "id VARCHAR(1000), temp DOUBLE").jdbc(url, "sensor_temp")
+    stores.jdbc_upsert(spark, spark.createDataFrame([(long_id, 2.0)], "id string, temp double"), url, "sensor_temp")
+    assert {tuple(r) for r in spark.read.jdbc(url, "sensor_temp").collect()} == {("sensor_1", 1.0), (long_id, 2.0)}
 
 
 def test_keyed_records_keep_key_order(spark, sf001):

@@ -97,10 +97,10 @@ def test_ingest_job_takes_each_line_once(spark, sf001, tmp_path):
     for _ in land(src, f"{w}/landing", "_at", 3):
         stream = jobs.parquet_stream(spark, f"{w}/landing/*", schema)
         jobs.run_until_caught_up(jobs.ingest_lines_job(stream, f"{w}/readings", f"{w}/bad", f"{w}/chk"))
-    got = spark.read.parquet(f"{w}/readings").drop("batch")
+    got = spark.read.parquet(f"{w}/readings").drop("batch", "day")
     exp = line_plans.parse_reading_lines(spark, sf001)
     assert rows_of_spark(got) == rows_of_spark(exp.select(*got.columns))
-    bad = spark.read.parquet(f"{w}/bad").drop("batch")
+    bad = spark.read.parquet(f"{w}/bad").drop("batch", "day")
     assert bad.count() == line_plans.malformed_reading_lines(spark, sf001).count()
 
 
@@ -161,3 +161,51 @@ def test_live_rising_alert_fires_on_the_wall_clock(spark, tmp_path):
         q.stop()
     assert [r.id for r in rows] == ["a"]
     assert started + 1 <= rows[0].fire_s <= int(time.time())
+
+
+@pytest.mark.parametrize("kind", ["rising_alert", "followups"])
+def test_timers_keep_readings_of_a_second_cut_in_two(spark, tmp_path, kind):
+    """A restart in the middle of an arrival second loses none of its readings."""
+    w = str(tmp_path)
+    rows = [(s * 3 + k, f"sensor_{k}", s, 20.0 + (s if k else -s) % 7, s) for s in range(100, 130) for k in range(3)]
+    src = spark.createDataFrame(rows, jobs.READINGS_SCHEMA)
+    for part, (low, high) in enumerate([(0, 332), (332, 361), (361, 10_000)]):
+        src.filter((F.col("seq") >= low) & (F.col("seq") < high)).write.parquet(f"{w}/in/part-{part}")
+        jobs.run_until_caught_up(
+            jobs.keyed_state_job(jobs.readings_stream(spark, f"{w}/in/*"), kind, f"{w}/out", f"{w}/chk"))
+    got = spark.read.parquet(f"{w}/out")
+    assert rows_of_spark(got) == rows_of_spark(BATCH[kind](src).select(*got.columns))
+
+
+def test_ingest_keeps_late_files_and_takes_listed_copies_once(spark, tmp_path):
+    w = str(tmp_path)
+    schema = "path string, line_no bigint, value string, landed timestamp"
+
+    def land_file(part, path, landed):
+        rows = [(path, n, f"sensor_{n},1547683{n:03d},2{n}.5" if n else "no reading") for n in range(3)]
+        spark.createDataFrame(rows, "path string, line_no bigint, value string").withColumn(
+            "landed", F.lit(landed).cast("timestamp")).write.parquet(f"{w}/in/{part}")
+        stream = jobs.parquet_stream(spark, f"{w}/in/*", schema)
+        jobs.run_until_caught_up(jobs.ingest_lines_job(stream, f"{w}/readings", f"{w}/bad", f"{w}/chk"))
+
+    land_file("1", "a.csv", "2019-01-17 12:00:00")
+    land_file("2", "late.csv", "2019-01-16 08:00:00")
+    land_file("3", "a.csv", "2019-01-17 12:00:00")
+    for folder, lines_each in (("readings", 2), ("bad", 1)):
+        taken = spark.read.parquet(f"{w}/{folder}").groupBy("path").count().collect()
+        assert {tuple(r) for r in taken} == {("a.csv", lines_each), ("late.csv", lines_each)}
+
+
+def test_database_upsert_job_replays(spark, tmp_path):
+    w = str(tmp_path)
+    url = f"jdbc:derby:{w}/db;create=true"
+    spark.createDataFrame([("sensor_1", 1.0), ("old", 5.0)], "id string, temp double").write.option(
+        "createTableColumnTypes", "id VARCHAR(300), temp DOUBLE").jdbc(url, "sensor_temp")
+    readings = [(1, "sensor_1", 10, 20.0, 10), (2, "sensor_2", 10, 21.0, 10), (3, "sensor_1", 11, 22.0, 11)]
+    for n, row in enumerate(readings):
+        spark.createDataFrame([row], jobs.READINGS_SCHEMA).write.parquet(f"{w}/in/{n}")
+        for checkpoint in ("chk", "chk") if n < 2 else ("chk", "again"):
+            stream = jobs.readings_stream(spark, f"{w}/in/*")
+            jobs.run_until_caught_up(jobs.database_upsert_job(stream, url, "sensor_temp", f"{w}/{checkpoint}"))
+    stored = {tuple(r) for r in spark.read.jdbc(url, "sensor_temp").collect()}
+    assert stored == {("sensor_1", 22.0), ("sensor_2", 21.0), ("old", 5.0)}
