@@ -1,22 +1,19 @@
-"""At-least-once delivery: readings that arrive more than once."""
+"""At-least-once delivery: readings that may have arrived more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
-def first_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per distinct reading (id, epoch_s, temperature): its first
-    delivery's seq and arrival_s and how many times it was delivered.
+def possible_redeliveries(readings: DataFrame) -> DataFrame:
+    """Every reading with ``repeats_seq``, the last earlier one of the same
+    sensor with equal ``epoch_s`` and ``temperature``, or null.
 
-    Redeliveries repeat a reading with a new seq and arrival time.  Equal
-    temperatures group together, NaN with NaN and null with null.  A grouped
-    aggregation with primitive buffers, so it is hash-based and combines
-    partially before the shuffle.
+    Such a pair is a redelivery or two readings that happen to agree; a sensor
+    that sends several readings a second makes the latter common, so no row is
+    folded away.  NaN equals NaN and null equals null.
     """
-    return readings.groupBy("id", "epoch_s", "temperature").agg(
-        F.min("seq").alias("seq"),
-        F.min_by("arrival_s", "seq").alias("arrival_s"),
-        F.count(F.lit(1)).alias("deliveries"),
-    ).select("seq", "id", "epoch_s", "temperature", "arrival_s", "deliveries")
+    same = Window.partitionBy("id", "epoch_s", "temperature").orderBy("seq")
+    return readings.select("seq", "id", "epoch_s", "temperature", "arrival_s", F.lag("seq").over(same).alias("repeats_seq"))

@@ -42,10 +42,12 @@ def id_length_with_task(
     per task before its first row and ``teardown(task_index)`` once after its
     last, even if the task fails midway.
 
-    The length is computed in the JVM; the Python step only tags rows with
-    the task, in Arrow batches.
+    Without hooks everything stays in the JVM; with them, a Python step tags
+    rows with the task in Arrow batches.
     """
     base = readings.select("seq", "id", utf16_length("id").alias("id_length"))
+    if setup is None and teardown is None:
+        return _with_task(base)
 
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()

@@ -69,12 +69,11 @@ def connect_warnings(
     """Two differently shaped sides merged into one stream: high readings
     give (id, temperature, message), low ones (id, message) with a null
     temperature.  Rows are never matched with each other."""
-    r = readings.filter(F.col("temperature").isNotNull())
-    high = r.filter(is_high("temperature", threshold)).select(
-        "seq", "id", "temperature", F.lit(high_message).alias("message")
+    high = is_high("temperature", threshold)
+    return readings.filter(F.col("temperature").isNotNull()).select(
+        "seq", "id", F.when(high, F.col("temperature")).alias("temperature"),
+        F.when(high, F.lit(high_message)).otherwise(F.lit(low_message)).alias("message"),
     )
-    low = r.filter(~is_high("temperature", threshold)).select("seq", "id", F.lit(low_message).alias("message"))
-    return high.unionByName(low, allowMissingColumns=True).select("seq", "id", "temperature", "message")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

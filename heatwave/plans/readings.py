@@ -30,18 +30,18 @@ def sensor_select_where(spark: SparkSession, root: str, sensor: str = SELECTED_S
     return sensor_readings(spark, root).select("seq", "id", "temperature").where(F.col("id") == sensor)
 
 
-SELECT_WHERE_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = '{sensor}'"
+SELECT_WHERE_SQL = "SELECT seq, id, temperature FROM {view} WHERE id = :sensor"
 
 
 def sql_select_where(spark: SparkSession, root: str, sensor: str = SELECTED_SENSOR) -> DataFrame:
     """The same selection as SQL text over a named view of the readings."""
     sensor_readings(spark, root).createOrReplaceTempView(READINGS_VIEW)
-    return spark.sql(SELECT_WHERE_SQL.format(view=READINGS_VIEW, sensor=sensor))
+    return spark.sql(SELECT_WHERE_SQL.format(view=READINGS_VIEW), args={"sensor": sensor})
 
 
-def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Readings with redeliveries folded into their first delivery."""
-    return deliveries.first_deliveries(sensor_readings(spark, root))
+def possible_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading, with the earlier one that it may repeat."""
+    return deliveries.possible_redeliveries(sensor_readings(spark, root))
 
 
 # -- routing and partitioning ------------------------------------------------------

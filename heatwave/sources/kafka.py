@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions.text import utf8_text
-from heatwave.operators.common import join_checked
 from heatwave.operators.parse import reading_fields
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
@@ -110,14 +109,13 @@ def since_timestamp(records: DataFrame, ts) -> DataFrame:
     partition stamped at or after ``ts`` onward, as a consumer seeking by time
     reads: later records follow even if their create time steps back.
 
-    The start offsets form one row per topic partition; that table is
-    counted before it is broadcast.
+    The start offsets form one row per topic partition, so adaptive execution
+    can send them to every task.
     """
     start = (
         records.filter(F.col("timestamp") >= ts)
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start"))
     )
-    joined = join_checked(records.select("topic", "partition", "offset", "timestamp"), start,
-                          ["topic", "partition"], "inner")
+    joined = records.select("topic", "partition", "offset", "timestamp").join(start, ["topic", "partition"])
     return joined.filter(F.col("offset") >= F.col("_start")).drop("_start")

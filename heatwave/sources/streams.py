@@ -1,5 +1,4 @@
-"""Other reading sources: literal rows, text files, a socket and a seeded
-random-walk generator.
+"""Other reading sources: literal rows, text files and a socket.
 
 Every source gives rows an explicit arrival order (``seq``) where it can,
 because the order-dependent operators take order from a column.
@@ -9,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.operators.parse import split_parsed
@@ -53,42 +52,3 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
         .load()
         .withColumnRenamed("timestamp", "arrival")
     )
-
-
-def random_walk(
-    spark: SparkSession,
-    sensors: int = 10,
-    ticks: int = 60,
-    start_epoch_s: int = 1547683200,
-    seed: int = 42,
-    mean: float = 60.0,
-    spread: float = 20.0,
-    step: float = 1.0,
-) -> DataFrame:
-    """A seeded random walk of sensor temperatures: each sensor starts at
-    ``mean + spread * N(0, 1)`` and adds ``step * N(0, 1)`` each second.
-
-    Rows are generated in parallel with ``spark.range``; the noise is a
-    deterministic function of (seed, sensor, tick) through a Box-Muller
-    transform of two hashes, and the walk is a running sum per sensor.
-    Columns: seq, id, epoch_s, temperature, arrival_s.
-    """
-    n = sensors * ticks
-    base = spark.range(n).select(
-        (F.col("id") % sensors + 1).alias("_sensor"), (F.col("id") / sensors).cast("bigint").alias("_tick")
-    )
-
-    def uniform(salt: int):
-        h = F.xxhash64(F.lit(seed), F.lit(salt), F.col("_sensor"), F.col("_tick"))
-        return (F.pmod(h, F.lit(2**31 - 1)) + 1) / F.lit(float(2**31))
-
-    gauss = F.sqrt(-2 * F.log(uniform(1))) * F.cos(2 * 3.141592653589793 * uniform(2))
-    inc = F.when(F.col("_tick") == 0, F.lit(mean) + spread * gauss).otherwise(step * gauss)
-    w = Window.partitionBy("_sensor").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
-    return base.withColumn("_inc", inc).select(
-        (F.col("_tick") * sensors + F.col("_sensor")).alias("seq"),
-        F.concat(F.lit("sensor_"), F.col("_sensor").cast("string")).alias("id"),
-        (F.lit(start_epoch_s) + F.col("_tick")).alias("epoch_s"),
-        F.sum("_inc").over(w).alias("temperature"),
-        (F.lit(start_epoch_s) + F.col("_tick")).alias("arrival_s"),
-    )

@@ -1,8 +1,7 @@
-"""Literal rows, text files, socket plan and the seeded generator."""
+"""Literal rows, text files and the socket plan."""
 
 from __future__ import annotations
 
-import math
 import os
 
 from heatwave.operators.running import running_max_by
@@ -47,14 +46,3 @@ def test_text_stream_reads_landed_files(spark, tmp_path):
 def test_socket_source_plan_builds(spark):
     df = streams.socket_lines(spark, "localhost", 9999)
     assert df.isStreaming and df.columns == ["value", "arrival"]
-
-
-def test_random_walk_is_seeded_and_walks(spark):
-    a = streams.random_walk(spark, sensors=10, ticks=50, seed=7)
-    b = streams.random_walk(spark, sensors=10, ticks=50, seed=7)
-    ra = sorted((r.seq, r.temperature) for r in a.collect())
-    assert ra == sorted((r.seq, r.temperature) for r in b.collect())
-    assert len(ra) == 500 and len({s for s, _ in ra}) == 500
-    rows = sorted(a.filter("id = 'sensor_3'").collect(), key=lambda r: r.epoch_s)
-    steps = [abs(x.temperature - y.temperature) for x, y in zip(rows, rows[1:])]
-    assert max(steps) < 6 and all(math.isfinite(r.temperature) for r in rows)
