@@ -182,7 +182,7 @@ def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFr
                 yield pa.record_batch({"doc_id": pa.array([d for d, _, _ in found], pa.int64()),
                                        "ids": pa.array([i for _, _, i in found], pa.list_(pa.int32()))})
 
-    shards = spark.read.parquet(path).where(F.arrays_overlap("doc_ids", F.lit(doc_ids)))
+    shards = spark.read.schema(SHARD).parquet(path).where(F.arrays_overlap("doc_ids", F.lit(doc_ids)))
     return shards.mapInArrow(pick, "doc_id bigint, ids array<int>")
 
 
@@ -202,7 +202,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": pa.array(doc_id, pa.int64()), "start": pa.array(start, pa.int64()),
                     "n_tokens": pa.array(n, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())})
 
-    shards = spark.read.parquet(path)
+    shards = spark.read.schema(SHARD).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))

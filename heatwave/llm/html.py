@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from heatwave.llm.text import map_text
-from heatwave.session import new_work_dir
+from heatwave.session import checkpointed, new_work_dir
 
 #: Elements whose content is never part of an article.
 LEFT_OUT = frozenset(
@@ -135,7 +135,7 @@ def site_templates(pages: DataFrame, frequent: float = 0.5, most: float = 0.7) -
             ["page_id", "host", "path", "n", "size", "whole", "own"])
 
     own = F.xxhash64("own")
-    tokens = (map_text(pages, regions, "page_id bigint, host string, path string, n bigint, size bigint, whole bigint, own string", "html")
+    tokens = checkpointed(map_text(pages, regions, "page_id bigint, host string, path string, n bigint, size bigint, whole bigint, own string", "html")
               .groupBy("host", "path").agg(
                   F.count("*").alias("pages"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum("whole").alias("whole"),
                   F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.min(own).alias("low"), F.max(own).alias("high")))
@@ -176,7 +176,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     path = new_work_dir(spark, "templates")
     site_templates(pages.select("page_id", F.coalesce("host", F.lit("")).alias("host"), "html")).write.parquet(path)
-    templates = spark.read.parquet(path)
+    templates = spark.read.schema("host string, main string, fixed array<string>").parquet(path)
     common = templates.where("host = ''").select("main", "fixed").first() or (None, [])
 
     def extract(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -185,6 +185,6 @@ def extracted(pages: DataFrame) -> DataFrame:
         return pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                                 pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    rows = pages.join(templates.where("host <> ''").select("host", "main", "fixed"), "host", "left")
+    rows = pages.select("page_id", "url", "html", "host").join(templates.where("host <> ''").select("host", "main", "fixed"), "host", "left")
     return map_text(rows.select("page_id", "url", "html", "main", "fixed"), extract,
                     "page_id bigint, url string, text string, n_chars bigint", "html")
