@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
 _WHITE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 UNEVEN_SPACE = f" {_WHITE}|{_WHITE} |^ | $"
 
