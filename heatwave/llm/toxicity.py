@@ -122,11 +122,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     return docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(picked[0].union(picked[1])), "doc_id")
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: int = 2048) -> ExampleIndex:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: int = 2048,
+        least_share: float = 0.03) -> ExampleIndex:
     """Build the index of examples.
 
     At most ``per_label`` examples of each label are kept; they also choose the
-    vocabulary.  Document frequencies are counted over all of ``docs``.
+    vocabulary.  A term must occur in ``least_share`` of the toxic examples, more
+    than one text and its copies make up.  Document frequencies are counted over all of ``docs``.
     Without examples of both labels the index is empty and every text scores
     the share of toxic labels.
     """
@@ -150,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: in
     spread = F.sqrt((F.col("toxic") + F.col("clean") + 1) / (toxic + clean + 1) / max(toxic, 1))
     terms = np.array([r[0] for r in sample.mapInArrow(presence, "bucket bigint, clean bigint, toxic bigint")
                       .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                      .where((F.col("toxic") >= 3) & (rate[0] > 10 * rate[1]))
+                      .where((F.col("toxic") >= max(3, least_share * toxic)) & (rate[0] > 10 * rate[1]))
                       .orderBy(F.desc((rate[0] - rate[1]) / spread), "bucket").limit(max_terms).collect()], np.int64)
     index = ExampleIndex(terms, np.ones(len(terms)))
 
