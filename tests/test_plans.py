@@ -11,8 +11,7 @@ import pytest
 from heatwave.plans import lines, readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-# Jobs whose purpose is running Python per task, or writing files.
-PYTHON_BY_DESIGN = {"id_length_with_task"}
+# Jobs that write files while they are planned.
 WRITES = {"line_basics_fan_out"}
 
 
@@ -35,10 +34,7 @@ def _plan(df) -> str:
 def test_batch_jobs_run_in_the_jvm(spark, sf001, name, fn):
     plan = _plan(fn(spark, sf001))
     found = [n for n in PYTHON_NODES if n in plan]
-    if name in PYTHON_BY_DESIGN:
-        assert found
-    else:
-        assert not found, found
+    assert not found, found
 
 
 def test_selection_is_pushed_to_the_scan(spark, sf001):
