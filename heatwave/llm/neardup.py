@@ -24,6 +24,7 @@ from heatwave.llm.text import gram_hashes, map_text, mixed, word_hashes
 from heatwave.session import checkpointed
 
 BANDS, ROWS = 46, 7
+GROWTH = 4
 #: Most pairs that are broadcast.
 FEW_PAIRS = 200_000
 _RANDOM = np.random.default_rng(7)
@@ -53,22 +54,28 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h.astype(np.int64), sketch.astype(np.int64)
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets), ``bands`` and
-    ``sketch``; the last three are null for a text without words."""
+def fingerprints(docs: DataFrame, words: int, signed: bool) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id``, which is equal for equal sets and
+    null for a text without words.  With ``signed``, also ``bands`` and
+    ``sketch``; texts without words are then left out."""
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(part, words)
+        if signed:
+            part = part.filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
+            sets = [s for s in sets if len(s)]
         ids = [[int(np.bitwise_xor.reduce(mixed(s + np.uint64(k))).astype(np.int64)) for k in (1, 2)]
                if len(s) else None for s in sets]
-        made = [signature(s) if len(s) else (None, None) for s in sets]
-        return pa.record_batch({
-            "doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "set_id": pa.array(ids, pa.list_(pa.int64())),
-            "bands": pa.array([b for b, _ in made], pa.list_(pa.int64())),
-            "sketch": pa.array([k for _, k in made], pa.list_(pa.int64()))})
+        columns = {"doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                   "set_id": pa.array(ids, pa.list_(pa.int64()))}
+        if signed:
+            made = [signature(s) for s in sets]
+            columns["bands"] = pa.array([b for b, _ in made], pa.list_(pa.int64()))
+            columns["sketch"] = pa.array([k for _, k in made], pa.list_(pa.int64()))
+        return pa.record_batch(columns)
 
-    return map_text(docs, run, "doc_id bigint, n_shingles bigint, set_id array<bigint>, bands array<bigint>, sketch array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, set_id array<bigint>"
+    return map_text(docs, run, schema + ", bands array<bigint>, sketch array<bigint>" if signed else schema)
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -99,19 +106,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     the group of its text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    prints = checkpointed(fingerprints(docs, words))
-    sets = checkpointed(prints.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+    signed = fingerprints(docs.where("doc_id is not null"), words, signed=True)
+    sets = checkpointed(signed.groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")))
-    buckets = sets.select(F.explode("bands").alias("bucket"), "id", "n")
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = checkpointed(buckets.join(shared, "bucket"))
+    order = Window.partitionBy("bucket").orderBy("n", "id")
+    members = checkpointed(
+        sets.select(F.explode("bands").alias("bucket"), "id", "n")
+        .select("*", (F.row_number().over(order) - 1).alias("place"), F.lead("id").over(order).alias("next"))
+        .where("place > 0 or next is not null").drop("next"))
     shingles = checkpointed(_sets_of(docs, members.select("id").distinct(), words))
     sketches = sets.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi")
     group = components_of_members(members, sketches, shingles, percent)
     found = sets.join(group, F.col("id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(found, "set_id", "left").select(
+    return fingerprints(docs, words, signed=False).join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -147,9 +156,10 @@ def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent:
 
 
 def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Compare the ``members`` (``bucket``, ``id``, ``n``) of each bucket until all
-    are connected or compared; returns ``node`` and ``component``."""
-    order = Window.partitionBy("bucket").orderBy("n", "id")
+    """Compare the ``members`` (``bucket``, ``id``, ``n`` and their ``place`` in the
+    bucket) until all of a bucket are connected or compared; returns ``node``
+    and ``component``.  Each round compares ``GROWTH`` times as many members of a
+    bucket with the others."""
     links, group, first, last = None, None, 0, 1
     live = members
     while True:
@@ -158,8 +168,6 @@ def components_of_members(members: DataFrame, sketches: DataFrame, shingles: Dat
             .withColumn("comp", F.coalesce("component", "id")).drop("node", "component"))
         split = live.groupBy("bucket").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x < y")
         live = live.join(split.select("bucket"), "bucket")
-        if "place" not in live.columns:
-            live = live.withColumn("place", F.row_number().over(order) - 1)
         live = checkpointed(live)
         if live.agg(F.max("place")).first()[0] is None or live.where(F.col("place") > first).isEmpty():
             break
@@ -171,6 +179,6 @@ def components_of_members(members: DataFrame, sketches: DataFrame, shingles: Dat
         new = linked(pairs, sketches, shingles, percent)
         links = checkpointed(new if links is None else new.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         group = components(links)
-        first, last = last, 2 * last + 1
+        first, last = last, last + GROWTH * (last - first)
     empty = members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     return empty if group is None else group
