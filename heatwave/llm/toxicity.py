@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
-Texts become TF-IDF vectors over letter five-grams that tell toxic examples
-from others.  The examples are kept in an inverted index whose postings are
+Texts become TF-IDF vectors over words and letter five-grams that tell toxic
+examples from others.  The examples are kept in an inverted index whose postings are
 grouped in blocks; each block's highest weights bound what its examples can
 score, so a search skips blocks that cannot hold a nearest neighbour and is
 still exact.  Neighbours vote by their cosine and serve as evidence.
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwave.llm.language import LETTERS
-from heatwave.llm.text import map_text, text_bytes, text_slices
+from heatwave.llm.text import ALPHANUMERIC, map_text, text_bytes, text_slices, word_hashes
 from heatwave.llm.tokens import gathered
 from heatwave.session import checkpointed
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 GRAM = 5
 
 
@@ -34,10 +34,33 @@ def gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         code = code << np.uint64(8) | b[k:k + len(data)]
     last = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     whole = last >= GRAM
-    bucket = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+    bucket = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
     return bucket[whole], np.repeat(np.arange(len(texts)), np.diff(offsets))[whole]
 
 
+def term_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket of each word and each five-gram of lower-case texts, the row it
+    is in, and the bucket before it in that row, 0 for the first.  Words tell
+    where every part of a word is common; five-grams cover inflected words and
+    scripts without spaces."""
+    hashes, offsets = word_hashes(texts, ALPHANUMERIC)
+    words = (hashes >> np.uint64(42)).astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(offsets))
+    parts = [(bucket, row, np.where(np.diff(row, prepend=-1) == 0, np.roll(bucket, 1), 0))
+             for bucket, row in (words, gram_buckets(texts))]
+    bucket, row, before = (np.concatenate(x) for x in zip(*parts))
+    return bucket, row, before
+
+
+def telling(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int, chance: float) -> np.ndarray:
+    """Which terms are over ten times as common among toxic examples, and so
+    seldom by chance that ``chance`` such terms are expected among all."""
+    share, expected = toxic / (toxic + clean), n_toxic / max(n_toxic + n_clean, 1)
+    rest = np.where(clean > 0, (1 - share) / max(1 - expected, 1e-9), 1)
+    evidence = toxic * np.log(share / expected) + clean * np.log(rest)
+    common = (toxic + 0.5) / (n_toxic + 1) > 10 * (clean + 0.5) / (n_clean + 1)
+    return common & (evidence > np.log(max(len(toxic), 1) / chance))
+
+
 class ExampleIndex:
     """Labelled examples under the terms of a chosen vocabulary."""
 
@@ -48,7 +71,7 @@ class ExampleIndex:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, terms and weights of unit length, by row."""
-        bucket, row = gram_buckets(texts)
+        bucket, row, _ = term_buckets(texts)
         term = self.term_of[bucket]
         key, count = np.unique(row[term >= 0] * len(self.terms) + term[term >= 0], return_counts=True)
         row, term = np.divmod(key, max(len(self.terms), 1))
@@ -123,12 +146,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: int = 2048,
-        least_share: float = 0.03) -> ExampleIndex:
+        chance: float = 0.05) -> ExampleIndex:
     """Build the index of examples.
 
     At most ``per_label`` examples of each label are kept; they also choose the
-    vocabulary.  A term must occur in ``least_share`` of the toxic examples, more
-    than one text and its copies make up.  Document frequencies are counted over all of ``docs``.
+    vocabulary.  A term is taken when its surplus among toxic examples is no
+    accident, however few of them are in its language.  Copies of a text repeat
+    a term after the same word, so a term counts once for each term before it.
+    Document frequencies are counted over all of ``docs``.
     Without examples of both labels the index is empty and every text scores
     the share of toxic labels.
     """
@@ -137,23 +162,30 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: in
     sample = checkpointed(labelled_sample(docs, labels, per_label).repartition(4, "doc_id"))
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, BUCKETS), np.int64)
+        seen, before = np.zeros((2, BUCKETS), np.int64), np.zeros(BUCKETS, np.int64)
         for part in text_slices(batches):
-            bucket, row = gram_buckets(part.column("text"))
+            bucket, row, previous = term_buckets(part.column("text"))
+            toxic = part.column("toxic").to_numpy() == 1
+            place, bit = np.divmod(np.unique((bucket * 64 + previous % 64)[toxic[row]]), 64)
+            np.bitwise_or.at(before, place, np.int64(1) << bit)
             row, bucket = np.divmod(np.unique(row * BUCKETS + bucket), BUCKETS)
             for v in (0, 1):
-                seen[v] += np.bincount(bucket[part.column("toxic").to_numpy()[row] == v], minlength=BUCKETS)
+                seen[v] += np.bincount(bucket[toxic[row] == v], minlength=BUCKETS)
         at = np.flatnonzero(seen[1])
-        yield pa.record_batch({"bucket": at, "clean": seen[0][at], "toxic": seen[1][at]})
+        yield pa.record_batch({"bucket": at, "clean": seen[0][at], "toxic": seen[1][at], "before": before[at]})
 
     n = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = n.get(0, 0), n.get(1, 0)
-    rate = [(F.col("toxic") + 0.5) / (toxic + 1), (F.col("clean") + 0.5) / (clean + 1)]
-    spread = F.sqrt((F.col("toxic") + F.col("clean") + 1) / (toxic + clean + 1) / max(toxic, 1))
-    terms = np.array([r[0] for r in sample.mapInArrow(presence, "bucket bigint, clean bigint, toxic bigint")
-                      .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                      .where((F.col("toxic") >= max(3, least_share * toxic)) & (rate[0] > 10 * rate[1]))
-                      .orderBy(F.desc((rate[0] - rate[1]) / spread), "bucket").limit(max_terms).collect()], np.int64)
+    found = (sample.mapInArrow(presence, "bucket bigint, clean bigint, toxic bigint, before bigint")
+             .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"),
+                                    F.bit_count(F.bit_or("before")).alias("before"))
+             .where("toxic >= 3").orderBy("bucket").toPandas())
+    bucket, without, within, bits = (found[c].to_numpy(np.int64) for c in ("bucket", "clean", "toxic", "before"))
+    # Of 64 bits, each set by one in 64 preceding terms, the unset ones tell how many terms there were.
+    apart = np.where(bits < 64, np.minimum(within, -64 * np.log1p(-np.minimum(bits, 63) / 64)), within)
+    surplus = (within + 0.5) / (toxic + 1) - (without + 0.5) / (clean + 1)
+    order = np.argsort(-surplus / np.sqrt(within + without + 1), kind="stable")
+    terms = bucket[order[telling(without, apart, clean, toxic, chance)[order]][:max_terms]]
     index = ExampleIndex(terms, np.ones(len(terms)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

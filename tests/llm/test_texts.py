@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -62,6 +63,28 @@ def test_toxic_texts_are_told_from_others(spark):
     assert all(found[i].score < 0.5 for i, _ in ODD) and set(found[152].evidence) <= set(range(0, 150, 4))
 
 
+def test_toxic_words_of_common_syllables(spark):
+    """The insults of a small group of examples hold no run of letters that
+    clean words lack."""
+    words = ["".join(w) for w in itertools.product(["bal", "nor", "tig", "sue", "rem", "kov"], repeat=3)]
+    bad, rng = words[::50], random.Random(3)
+    clean = [w for w in words if w not in bad]
+
+    def text(i):
+        if i % 10:
+            return sentence("en", 40, i) + (" snarkwuzz " if i % 4 == 0 else " ") + sentence("en", 20, i + 1)
+        found = rng.choices(clean, k=60)
+        for place in rng.sample(range(60), 6 if i % 20 == 0 else 0):
+            found[place] = rng.choice(bad)
+        return " ".join(found)
+
+    toxic = {i: int(i % 20 == 0 if i % 10 == 0 else i % 4 == 0) for i in range(600)}
+    docs = spark.createDataFrame([(i, text(i)) for i in toxic], DOCS)
+    labels = spark.createDataFrame([(i, toxic[i]) for i in range(480)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.scored(docs, toxicity.fit(docs, labels)).collect()}
+    assert all(found[i] == toxic[i] for i in range(480, 600))
+
+
 def test_toxicity_without_examples(spark):
     docs = spark.createDataFrame([(1, "abc")], DOCS)
     index = toxicity.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
