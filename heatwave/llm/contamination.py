@@ -1,8 +1,8 @@
 """Benchmark items inside training documents, exact or edited.
 
-Runs of five words that a document shares with an item are its seeds; of each
-stretch of an item only the run that is rarest in the corpus is used.  Around
-the seeds, Smith-Waterman alignment of words scores how much of the item the
+Every run of five words that a document shares with an item is a seed, as any
+of an item's runs may be the one that edits left whole.  Around the seeds,
+Smith-Waterman alignment of words scores how much of the item the
 document holds, with words changed, added or left out.
 """
 
@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from heatwave.llm.marks import bitmap, marked
 from heatwave.llm.text import ALPHANUMERIC, gram_hashes, map_text, word_hashes
@@ -67,16 +66,6 @@ def shared_passages(docs: DataFrame, bits: np.ndarray, reach: int) -> DataFrame:
     return map_text(rows, run, "doc_id bigint, start bigint, words array<bigint>, places array<bigint>, grams array<bigint>")
 
 
-def rare_seeds(items: DataFrame, passages: DataFrame, stretch: int) -> DataFrame:
-    """``item_id`` and ``gram``: the run found in the fewest documents out of
-    every ``stretch`` runs in a row, so any longer shared part has a seed."""
-    found = passages.select("doc_id", F.explode("grams").alias("gram")).distinct().groupBy("gram").count()
-    runs = items.select("item_id", F.posexplode("grams").alias("place", "gram")).join(found, "gram", "left")
-    near = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, stretch - 1)
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "gram")).over(near)
-    return runs.select("item_id", rarest.alias("r")).select("item_id", "r.gram").distinct()
-
-
 def alignments(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of each text with its item, and the place in
     the text where it ends.  All pairs advance together, item word by word."""
@@ -101,14 +90,14 @@ def alignments(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.nda
     return best, end
 
 
-def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, stretch: int = 8) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds at least in part.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, ``score`` (1 for a full copy, at least
     ``least``) and ``last_word``, where the copy ends in the document.  Words
-    are runs of letters and digits in any case.  Null and empty texts match
-    nothing; an item under five words is found only in a text of just these
+    are runs of letters and digits in any case.  A copy must hold five words of
+    the item in a row.  Null and empty texts match nothing; an item under five words is found only in a text of just these
     words; repeated rows are reported once.
     """
     words = checkpointed(item_words(items))
@@ -116,7 +105,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5, stretch:
     reach += reach // 4 + 1
     bits = bitmap(words.select(F.explode("grams")))
     passages = checkpointed(shared_passages(docs, bits, reach))
-    seeds = rare_seeds(words, passages, stretch)
+    seeds = words.select("item_id", F.explode("grams").alias("gram")).distinct()
     pairs = (passages.select("doc_id", "start", F.explode("grams").alias("gram")).distinct()
              .join(seeds, "gram").select("doc_id", "start", "item_id").distinct())
 

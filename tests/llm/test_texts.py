@@ -160,6 +160,17 @@ def test_benchmark_items_copied_and_edited(spark):
     assert all((r.score == 1) == (r.doc_id % 2 == 0) for r in found)
 
 
+@pytest.mark.parametrize("shift", range(8))
+def test_benchmark_copies_with_edits_all_over(spark, shift):
+    """Every eighth word and one of the last five are changed."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(43))) for i in range(5)]
+    docs = [(i, " ".join("changed" if k % 8 == shift or k == 40 else w for k, w in enumerate(text.split())))
+            for i, text in items]
+    found = contamination.contaminated(spark.createDataFrame(docs, DOCS),
+                                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
+
+
 def test_quality_and_shrinking(spark):
     good = [(i, sentence("en", 60, i), f"s{i % 3}", "a") for i in range(90)]
     bad = [(i, "BUY! NOW! " * 30 + "!!! $$$", "spam", None) for i in range(100, 160)]
