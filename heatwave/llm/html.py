@@ -4,8 +4,9 @@ Pages are read as nested regions; a region's path (tags with their classes and
 ids) is its token.  Over the pages of one host, tokens with the same occurrence
 vector form an equivalence class.  Frequent classes whose tokens stand once in
 a page nest into the site's template.  The text lies in the template's slots:
-the deepest slot that holds most of it is the article, and slots that say the
-same on every page belong to the template.  Menus, forms, adverts and the like
+the deepest slot that holds most of it is the article's core, the slots around
+it that add more of the article belong to it, and slots that say the same on
+every page belong to the template.  Menus, forms, adverts and the like
 are told by their tags and names.
 """
 
@@ -16,7 +17,7 @@ from collections import Counter
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -120,27 +121,27 @@ def site_templates(pages: DataFrame, frequent: float = 0.5, most: float = 0.7) -
         rows = []
         for page, (host, html) in enumerate(zip(part.column("host").to_pylist(), part.column("html").to_pylist())):
             blocks, found = page_blocks(html or "")
-            size, own = Counter(), {}
+            size, marked, own = Counter(), Counter(), {}
             for path, text, hidden in blocks:
                 own[path] = own.get(path, "") + text
-                if not hidden:
-                    parts = path.split("/")
-                    for k in range(2, len(parts) + 1):
-                        size["/".join(parts[:k])] += len(text)
+                parts, counted = path.split("/"), marked if hidden else size
+                for k in range(2, len(parts) + 1):
+                    counted["/".join(parts[:k])] += len(text)
             whole = max(size.values(), default=0)
-            rows += [(page, host, path, n, size[path], whole, own.get(path, "")) for path, n in found.items()]
-        page, *columns = zip(*rows) if rows else [()] * 7
+            rows += [(page, host, path, n, size[path], marked[path], whole, own.get(path, "")) for path, n in found.items()]
+        page, *columns = zip(*rows) if rows else [()] * 8
         return pa.record_batch([part.column("page_id").take(pa.array(page, pa.int64())), *[
-            pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), *[pa.int64()] * 3, pa.string()))]],
-            ["page_id", "host", "path", "n", "size", "whole", "own"])
+            pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), *[pa.int64()] * 4, pa.string()))]],
+            ["page_id", "host", "path", "n", "size", "marked", "whole", "own"])
 
     own = F.xxhash64("own")
-    tokens = checkpointed(map_text(pages, regions, "page_id bigint, host string, path string, n bigint, size bigint, whole bigint, own string", "html")
+    tokens = checkpointed(map_text(pages, regions, "page_id bigint, host string, path string, n bigint, size bigint, marked bigint, whole bigint, own string", "html")
               .groupBy("host", "path").agg(
-                  F.count("*").alias("pages"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum("whole").alias("whole"),
+                  F.count("*").alias("pages"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                  F.sum("marked").alias("marked"), F.sum("whole").alias("whole"),
                   F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.min(own).alias("low"), F.max(own).alias("high")))
     everywhere = tokens.groupBy("path").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "n", "size", "whole")], F.bit_xor("vector").alias("vector"),
+        *[F.sum(c).alias(c) for c in ("pages", "n", "size", "marked", "whole")], F.bit_xor("vector").alias("vector"),
         F.min("low").alias("low"), F.max("high").alias("high")).withColumn("host", F.lit(""))
     tokens = tokens.where("host <> ''").unionByName(everywhere)
     site, same = Window.partitionBy("host"), Window.partitionBy("host", "vector", "pages")
@@ -151,10 +152,21 @@ def site_templates(pages: DataFrame, frequent: float = 0.5, most: float = 0.7) -
     tag = F.regexp_extract("path", r"/([^/.]*)[^/]*$", 1)
     holds = (F.col("size") > 0) & (F.col("size") >= F.col("whole") * most) & ~tag.isin(*HEADINGS)
     fixed = (F.col("low") == F.col("high")) & (F.col("pages") >= 10) & ~holds & ~tag.isin(*HEADINGS)
+    region = F.struct(depth.alias("depth"), "path", "size", "marked", tag.alias("tag"))
+    core = F.col("core")
+
+    def belongs(r: Column) -> Column:
+        """Whether ``r`` around the deepest region adds text of the article."""
+        text, marked = r["size"] - core["size"], r["marked"] - core["marked"]
+        article = (r["tag"] == "article") | ((r["tag"] == "main") & ~core["path"].contains("/article"))
+        return F.startswith(F.concat(core["path"], F.lit("/")), F.concat(r["path"], F.lit("/"))) & (
+            article | (marked == 0) | ((text >= marked) & ~r["tag"].isin("html", "body")))
+
     return template.groupBy("host").agg(
-        F.max("all").alias("pages"),
-        F.max(F.when(holds, F.struct(depth.alias("depth"), "path")))["path"].alias("main"),
-        F.collect_set(F.when(fixed, F.col("path"))).alias("fixed")).where("pages > 2 or host = ''")
+        F.max("all").alias("pages"), F.collect_list(F.when(holds, region)).alias("regions"),
+        F.collect_set(F.when(fixed, F.col("path"))).alias("fixed")).where("pages > 2 or host = ''").withColumn(
+        "core", F.array_max("regions")).select(
+        "host", "pages", F.array_min(F.filter("regions", belongs))["path"].alias("main"), "fixed")
 
 
 def main_text(html: str, main: str | None, fixed: frozenset[str] | set[str]) -> str:

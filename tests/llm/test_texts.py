@@ -200,3 +200,13 @@ def test_page_text(spark, box, end):
         assert found[n].n_chars == len(found[n].text)
     assert found[50].text == found[51].text == "" and found[52].text == "Only é one" and found[53].text == found[3].text
     assert html.extracted(pages.where("page_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("box,end", [("article", "article"), ("main", "main"), ('div id="content"', "div")])
+def test_article_whose_body_is_a_region_of_its_own(spark, box, end):
+    page = ("<body><nav>Menu and more of it</nav><{box}><h1>Title {n}</h1><div class=lead>Lead {n}</div><div class=share>Tell</div>"
+            "<div class=body><p>{text}</p></div></{end}><footer>A long imprint of the site</footer></body>")
+    rows = [(n, "h", "u", page.format(box=box, end=end, n=n, text=f"text {n} " * 30)) for n in range(12)]
+    pages = spark.createDataFrame(rows, "page_id bigint, host string, url string, html string")
+    found = {r.page_id: r.text for r in html.extracted(pages).collect()}
+    assert found == {n: f"Title {n}\nLead {n}\n" + f"text {n} " * 29 + f"text {n}" for n in range(12)}
