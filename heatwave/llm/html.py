@@ -37,6 +37,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open paragraph or item of the same kind.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
+#: Elements that hold the article, whatever their names say.
+HOLDERS = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Words in classes, ids and roles that mark what surrounds an article.
 SURROUNDINGS = re.compile(
@@ -52,17 +54,25 @@ _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 
 def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     """A page's blocks of text in order, each with the path of its region and
-    whether it surrounds the article, and how often each region occurs."""
-    blocks: list[tuple[str, str, bool]] = []
+    whether it surrounds the article, and how often each region occurs.
+
+    A name that marks surroundings does not count for a region with most of the
+    page's text, unless the page's title is elsewhere: it then names a layout.
+    """
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    titled: set[int] = set()
     regions: Counter = Counter()
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     inline: list[tuple[str, bool]] = []
     held: list[str] = []
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         if text:
-            blocks.append((stack[-1][1], text, stack[-1][2]))
+            tag, path, hidden, named = stack[-1]
+            blocks.append((path, text, hidden, named))
+            if tag == "h1" and not hidden:
+                titled.update(named or (0,))
         held.clear()
 
     def keep(text: str) -> None:
@@ -97,16 +107,23 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
             continue
         if stack[-1][0] in SIBLINGS.get(tag, ()) or stack[-1][0] == "p":
             stack.pop()
-        _, above, hidden = stack[-1]
+        _, above, hidden, named = stack[-1]
         path = f"{above}/{tag}" + (f".{names}" if names else "")
-        hidden = hidden or tag in LEFT_OUT or bool(names and SURROUNDINGS.search(names)) or (
-            tag == "header" and not re.search(r"/(?:article|main)\b", above))
+        hidden = hidden or tag in LEFT_OUT or (tag == "header" and not re.search(r"/(?:article|main)\b", above))
+        if names and tag not in HOLDERS and SURROUNDINGS.search(names):
+            named = (*named, token.end())
         regions[path] += 1
         if tag not in EMPTY:
-            stack.append((tag, path, hidden))
+            stack.append((tag, path, hidden, named))
     keep(html[at:])
     close()
-    return blocks, regions
+    sizes: Counter = Counter()
+    for _, text, hidden, named in blocks:
+        if not hidden:
+            for region in (0, *named):
+                sizes[region] += len(text)
+    layout = {r for r, size in sizes.items() if 2 * size > sizes[0] and (r in titled or not titled)}
+    return [(path, text, hidden or not layout.issuperset(named)) for path, text, hidden, named in blocks], regions
 
 
 def site_templates(pages: DataFrame, frequent: float = 0.5, most: float = 0.7) -> DataFrame:

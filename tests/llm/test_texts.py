@@ -210,3 +210,17 @@ def test_article_whose_body_is_a_region_of_its_own(spark, box, end):
     pages = spark.createDataFrame(rows, "page_id bigint, host string, url string, html string")
     found = {r.page_id: r.text for r in html.extracted(pages).collect()}
     assert found == {n: f"Title {n}\nLead {n}\n" + f"text {n} " * 29 + f"text {n}" for n in range(12)}
+
+
+@pytest.mark.parametrize("body,box,end", [
+    ('body class="has-sidebar"', "article", "article"), ("body", 'article class="post comments-open"', "article"),
+    ("body", 'div class="page has-sidebar"', "div")])
+def test_layout_names_hide_no_article(body, box, end):
+    page = (f"<{body}><{box}><h1>Title</h1><p>{'text ' * 40}</p><div class=comments><p>Nice!</p></div></{end}>"
+            "<div class=sidebar>More</div></body>")
+    assert html.main_text(page, None, set()) == "Title\n" + ("text " * 40).strip()
+
+
+def test_long_comments_are_no_article():
+    page = f"<body><h1>Title</h1><p>Short text</p><div class=comments><p>{'Nice! ' * 40}</p></div></body>"
+    assert html.main_text(page, None, set()) == "Title\nShort text"
