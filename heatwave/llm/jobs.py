@@ -67,9 +67,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside fold 0 of 5."""
+    return labels.where(fold(5) != 0)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of each document, learned from labels outside fold 0 of 5."""
-    return toxicity.scored(docs, toxicity.fit(docs, labels.where(fold(5) != 0)))
+    """Toxicity of each document, learned from the training labels."""
+    return toxicity.scored(docs, toxicity.fit(docs, training_labels(labels)))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
