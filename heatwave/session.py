@@ -72,3 +72,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint root and read back, so
+    that later steps neither recompute it nor lose it with an executor.  Unlike
+    a checkpoint it is computed once, and later steps read only the columns
+    they use."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
