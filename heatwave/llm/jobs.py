@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.llm import contamination, grammar, html, language, neardup, packing, quality, topk, toxicity, urlrules
+from heatwave.llm import (
+    collocations, contamination, grammar, html, language, manifest, mixing, neardup, packing, quality, topk, toxicity,
+    urlrules,
+)
 from heatwave.llm.tokens import tokenizer_path
 from heatwave.session import new_work_dir
 from heatwave.sources.tables import table_path
@@ -107,3 +110,28 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = quality.fit(docs, table(spark, root, "labels").where(fold(5) != 0))
     return quality.graded(docs.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section")), model)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, tried on altered copies: every second one,
+    by its id, loses its line feeds, which shows if it had any."""
+    values = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    altered = values | {"text": F.when(fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))}
+    leaves = table(spark, root, "documents").select(
+        "doc_id", "source", manifest.leaf_digest(*values.values()).alias("digest"),
+        manifest.leaf_digest(*altered.values()).alias("altered"))
+    found = manifest.manifest(leaves, "source", "doc_id").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("altered"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources."""
+    docs = table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mixed(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
