@@ -19,7 +19,7 @@ from heatwave.session import stored
 # stretched by whole steps of a 64th.
 _PARTS, _UNIT = 1 << 20, 64
 _BITS = 26
-_TRIES = 52
+_TRIES = 96
 
 
 def word_count(text: Column) -> Column:
@@ -68,13 +68,14 @@ def sampled(rows: DataFrame, group: str, order: list[str | Column], expected: Co
         ends = [F.shiftright(place * stretch + offset, _BITS) for place in (F.col("_start") + F.col("_parts"), F.col("_start"))]
         return ends[0] - ends[1]
 
-    tries = F.array(*(F.struct(F.lit(_UNIT + k % 13 - 6).alias("stretch"), F.pmod(F.xxhash64(F.col(group), F.lit(seed), F.lit(k)), F.lit(1 << _BITS))
-                               .alias("offset")) for k in range(_TRIES)))
+    tries = [(F.lit(_UNIT + k % 13 - 6), F.pmod(F.xxhash64(F.lit(seed), F.lit(k)), F.lit(1 << _BITS))) for k in range(_TRIES)]
     goal = F.sum(F.col(size) * F.col("_parts") / _PARTS)
-    missed = [F.struct((F.max("_parts") * tries[k]["stretch"] > most << _BITS).alias("over"),
-                       F.abs(F.sum(F.col(size) * copies(tries[k]["stretch"], tries[k]["offset"])) - goal).alias("by"), F.lit(k).alias("k"))
-              for k in range(_TRIES)]
-    chosen = laid.groupBy(group).agg(F.array_min(F.array(*missed))["k"].alias("_k")).withColumn("_try", F.get(tries, F.col("_k")))
+    totals = laid.groupBy(group).agg(F.max("_parts").alias("most"), goal.alias("goal"),
+                                     F.array(*(F.sum(F.col(size) * copies(*t)) for t in tries)).alias("taken"))
+    offered = F.array(*(F.struct(stretch.alias("stretch"), offset.alias("offset")) for stretch, offset in tries))
+    missed = F.transform(F.arrays_zip("taken", offered.alias("try")), lambda x: F.struct(
+        (F.col("most") * x["try"]["stretch"] > most << _BITS).alias("over"), F.abs(x["taken"] - F.col("goal")).alias("by"), x["try"].alias("try")))
+    chosen = totals.select(group, F.array_min(missed)["try"].alias("_try"))
     return laid.join(chosen, group).withColumn("copies", copies(F.col("_try.stretch"), F.col("_try.offset"))).select(*rows.columns, "copies")
 
 
