@@ -13,8 +13,12 @@ would put a hot key into one task:
   must be associative (order is kept, commutativity is not needed), so a
   hot key is folded chunk by chunk and each chunk starts from the fold of
   the key's earlier chunks.
+* ``ordered_fold``: a fold in arrival order that need not be associative.  A
+  key's rows pass one after another through one task, which holds only the
+  value so far.
 * ``window_apply``: a function of all rows of one key and time window
-  (the window's rows must fit in one task).
+  (the window's rows must fit in one task); ``window_values`` is the faster form
+  for many small windows and a single result.
 
 Accumulators and reduced values cross between steps pickled, so they may be
 any picklable Python value.  Double results keep NaN (see ``pandas_bridge``).
@@ -23,11 +27,16 @@ any picklable Python value.  Double results keep NaN (see ``pandas_bridge``).
 from __future__ import annotations
 
 import pickle
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -183,3 +192,85 @@ def window_apply(
 
     out = with_window.groupBy(*keys, "_window_start").applyInPandas(call, out_ddl)
     return restore_nan(out, doubles)
+
+
+def ordered_fold(df: DataFrame, keys: list[str], order: str, value: str, fold: Callable[[Any, Any], Any], result: str) -> DataFrame:
+    """For each row, ``fold`` over the ``value`` of its key's rows so far, in
+    ``order``: (``order``, ``keys``, ``result``).
+
+    ``fold(so_far, value)`` gives the next value; a key's first value stands as it
+    is.  ``result`` is a name and a type.  Spark sorts the rows, on disk where they
+    are many, and hands them over in batches, so a key may have any number of
+    rows.  A fold that is associative runs in parallel with ``running_fold``.
+    """
+    names = [order, *keys, result.split()[0]]
+    schema = StructType([df.schema[c] for c in names[:-1]] + _fields(df, result))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, last = None, None
+        for batch in batches:
+            out: list[Any] = []
+            rows = zip(zip(*(batch.column(k).to_pylist() for k in keys)), batch.column(value).to_pylist())
+            for k, run_of_key in groupby(rows, key=lambda row: row[0]):
+                values = (v for _, v in run_of_key)
+                folded = list(accumulate(values, fold, initial=last))[1:] if k == key else list(accumulate(values, fold))
+                out += folded
+                key, last = k, folded[-1]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), pa.array(out)], names)
+
+    sorted_rows = df.select(order, *keys, value).repartition(*keys).sortWithinPartitions(*keys, order)
+    return sorted_rows.mapInArrow(run, schema)
+
+
+def window_values(df: DataFrame, keys: list[str], clock: str, size_s: int,
+                  fn: Callable[[tuple, int, int, dict[str, np.ndarray]], Any], result: str) -> DataFrame:
+    """(``keys``, window_start_s, window_end_s, ``result``): ``fn(key, start, end, rows)``
+    once for each key and tumbling window of ``clock`` (epoch seconds).
+
+    ``rows`` holds an array for each other column, in no particular order; null
+    numbers arrive as NaN.  ``result`` is a name and a type.  The rows of one key in
+    ``size_s`` seconds must fit in a task's memory.
+    """
+    start = (F.col(clock) - F.pmod(F.col(clock), F.lit(size_s))).alias("window_start_s")
+    columns = [c for c in df.columns if c not in keys]
+    windows = df.groupBy(*keys, start).agg(F.collect_list(F.struct(*columns)).alias("rows"))
+    out = StructType([df.schema[k] for k in keys] + _fields(df, f"window_start_s bigint, window_end_s bigint, {result}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("rows")
+            at, flat = np.asarray(lists.offsets), lists.values
+            rows = {c: flat.field(c).to_numpy(zero_copy_only=False) for c in columns}
+            key = zip(*(batch.column(k).to_pylist() for k in keys))
+            starts = batch.column("window_start_s").to_pylist()
+            values = [fn(k, s, s + size_s, {c: v[a:b] for c, v in rows.items()}) for k, s, a, b in zip(key, starts, at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in keys), pa.array(starts), pa.array([s + size_s for s in starts]), pa.array(values)], out.names)
+
+    return windows.mapInArrow(run, out)
+
+
+def pair_counts(lines: DataFrame, text: str, word: str, value: Callable[[str], str],
+                rows: Callable[[list[str]], Iterator[tuple[str, str]]]) -> DataFrame:
+    """(first, second, count) of the pairs that ``rows`` gives for the words of
+    each line, after ``value`` has replaced each word.
+
+    ``word`` is the pattern of a word.  ``value`` must depend on the word alone; a
+    task calls it once for the words of a batch that are equal.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pattern = re.compile(word)
+        for batch in batches:
+            replaced: dict[str, str] = {}
+            counted: Counter = Counter()
+            for line in batch.column(0).to_pylist():
+                words = pattern.findall(line or "")
+                replaced |= {w: value(w) for w in words if w not in replaced}
+                counted.update(rows([replaced[w] for w in words]))
+            first, second = zip(*counted) if counted else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(first, pa.string()), pa.array(second, pa.string()),
+                                              pa.array(counted.values(), pa.int64())], ["first", "second", "count"])
+
+    pairs = lines.select(text).mapInArrow(run, "first string, second string, count bigint")
+    return pairs.groupBy("first", "second").agg(F.sum("count").alias("count"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from heatwave.functions.records import reading_text
 from heatwave.operators import lines as line_ops
-from heatwave.operators import words
+from heatwave.operators import uploads, words
 from heatwave.operators.parse import distinct_lines, require_all_parsed, split_parsed
 from heatwave.session import new_work_dir
 from heatwave.sinks import stores
 from heatwave.sources import kafka
-from heatwave.sources.tables import reading_lines, sensor_temp, text_lines, topic_records
+from heatwave.sources.tables import reading_lines, sensor_temp, text_lines, topic_records, upload_lines
 
 PARSED_COLUMNS = ["path", "line_no", "landed", "id", "epoch_s", "temperature"]
 QUARANTINE_COLUMNS = ["path", "line_no", "landed", "value"]
@@ -118,6 +118,43 @@ def landed_files_to_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return stores.upserted_target(sensor_temp(spark, root), last_arrived_temps(accepted))
 
 
+HOUR_S = 3600
+
+
+def hourly_summary(accepted: DataFrame) -> DataFrame:
+    """Readings, lowest, highest and mean temperature of each sensor and hour of
+    event time."""
+    hour = F.col("epoch_s") - F.pmod(F.col("epoch_s"), F.lit(HOUR_S))
+    return accepted.groupBy("id", hour.alias("hour_start_s")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("avg_temperature"))
+
+
+def landed_files_to_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the landed files and write the hourly summary of every sensor
+    beside the malformed lines; returns the written summary."""
+    accepted, malformed = parse_landed(landed_lines(spark, root))
+    work = new_work_dir(spark, "hourly-summary")
+    malformed.write.parquet(f"{work}/malformed")
+    hourly_summary(accepted).write.parquet(f"{work}/summary")
+    return spark.read.parquet(f"{work}/summary")
+
+
+def landed_retry_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Each file uploaded again, with the ordinary file that has its content."""
+    return uploads.retry_copies(distinct_lines(upload_lines(spark, root)))
+
+
+def uploaded_files_to_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every uploaded file once, in its latest upload, into a table of
+    readings and one of malformed lines; returns the written readings."""
+    accepted, malformed = split_parsed(uploads.latest_uploads(distinct_lines(upload_lines(spark, root))))
+    work = new_work_dir(spark, "uploads")
+    malformed.write.parquet(f"{work}/malformed")
+    accepted.select("file", "line_no", "path", "id", "epoch_s", "temperature").write.parquet(f"{work}/readings")
+    return spark.read.parquet(f"{work}/readings")
+
+
 # -- topics ------------------------------------------------------------------------
 
 def kafka_text_values(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +181,16 @@ def consumer_next_offsets(spark: SparkSession, root: str) -> DataFrame:
     return kafka.next_offsets(topic_records(spark, root))
 
 
+def keyed_topic_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The current value of every key of the keyed topic."""
+    return kafka.snapshot(topic_records(spark, root), "sensor_keyed")
+
+
+def topic_producer_retries(spark: SparkSession, root: str) -> DataFrame:
+    """All topics' records, with retries folded into the record they repeat."""
+    return kafka.without_retries(topic_records(spark, root))
+
+
 def union_reading_sources(spark: SparkSession, root: str) -> DataFrame:
     """Readings from landed files and both reading topics in one frame, with
     their origin and position; duplicates kept."""

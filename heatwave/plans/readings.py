@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from heatwave.operators import alerts, deliveries, partitioning, routing, running, windows
 from heatwave.sinks import messages, stores
+from heatwave.sources import synthetic
 from heatwave.sources.tables import sensor_readings, sensor_temp
 
 SELECTED_SENSOR = "sensor_6"
@@ -44,6 +45,11 @@ def possible_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.possible_redeliveries(sensor_readings(spark, root))
 
 
+def random_walk_readings(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Random-walk temperatures for all sensors and reading times."""
+    return synthetic.random_walk(sensor_readings(spark, root), seed)
+
+
 # -- routing and partitioning ------------------------------------------------------
 
 def split_high_low(spark: SparkSession, root: str, selected=("high", "low")) -> DataFrame:

@@ -9,11 +9,13 @@ a table of consumed records, batch or streaming.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions.text import utf8_text
+from heatwave.operators.ordered import DEFAULT_MAX_CHUNKS, DEFAULT_ROWS_PER_CHUNK, carry, split_hot_keys
 from heatwave.operators.parse import reading_fields
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
@@ -119,3 +121,39 @@ def since_timestamp(records: DataFrame, ts) -> DataFrame:
     )
     joined = records.select("topic", "partition", "offset", "timestamp").join(start, ["topic", "partition"])
     return joined.filter(F.col("offset") >= F.col("_start")).drop("_start")
+
+
+def snapshot(records: DataFrame, topic: str) -> DataFrame:
+    """(partition, key, offset, value, timestamp): the state that a keyed topic
+    describes, which log compaction leaves behind.
+
+    The last record of a key in its partition stands; a null value deletes the
+    key until it is written again.  Records without a key are left out.  Offsets
+    order one partition only, so a key in several partitions has several rows.
+    """
+    keyed = records.filter((F.col("topic") == topic) & F.col("key").isNotNull())
+    last = F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("_last")
+    return keyed.groupBy("partition", "key").agg(last).select("partition", "key", "_last.*").filter(F.col("value").isNotNull())
+
+
+def without_retries(records: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
+    """Records with the producer's retries folded into the record they repeat:
+    ``deliveries`` counts both, ``last_offset`` is the last retry's.
+
+    A retry has the key and value of the record directly before it in its
+    partition.  A large partition is cut into ranges of offsets, and each range
+    is told the last record and the last first delivery before it.
+    """
+    place = ["topic", "partition"]
+    chunked = split_hot_keys(records.select(*place, "offset", "key", "value", "timestamp"), place, "offset", rows_per_chunk, max_chunks)
+    content = F.struct("key", "value")
+    rows = carry(chunked, {"_last": (F.max_by(F.struct("offset", content.alias("content")), "offset"), "max")})
+    before = F.coalesce(F.lag(content).over(chunked.window()), F.col("_last.content"))
+    first = before.isNull() | ~content.eqNullSafe(before)
+    rows = rows.withColumn("_first", F.when(first, F.col("offset"))).drop("_last")
+    rows = carry(replace(chunked, df=rows), {"_open": (F.max("_first"), "max")})
+    record = F.coalesce(F.max("_first").over(chunked.running()), F.col("_open"))
+    own = F.max(F.when(F.col("_first").isNotNull(), F.struct("key", "value", "timestamp")))
+    return rows.withColumn("_record", record).groupBy(*place, "_record").agg(
+        own.alias("_own"), F.count(F.lit(1)).alias("deliveries"), F.max("offset").alias("last_offset"),
+    ).select(*place, F.col("_record").alias("offset"), "_own.*", "deliveries", "last_offset")

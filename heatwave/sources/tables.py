@@ -13,6 +13,7 @@ READING_LINES = "reading_lines"
 TEXT_LINES = "text_lines"
 TOPIC_RECORDS = "topic_records"
 SENSOR_TEMP = "sensor_temp"
+UPLOAD_LINES = "upload_lines"
 
 COLUMNS = {
     SENSOR_READINGS: ["seq", "id", "epoch_s", "temperature", "arrival_s"],
@@ -20,6 +21,7 @@ COLUMNS = {
     TEXT_LINES: ["line_id", "path", "line_no", "value"],
     TOPIC_RECORDS: ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"],
     SENSOR_TEMP: ["id", "temp"],
+    UPLOAD_LINES: ["path", "line_no", "value", "landed"],
 }
 
 
@@ -50,3 +52,7 @@ def topic_records(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_temp(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SENSOR_TEMP)
+
+
+def upload_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, UPLOAD_LINES)
