@@ -59,7 +59,7 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: int | None = None) ->
         raise RuntimeError(str(query.exception()))
 
 
-def _to_parquet(df: DataFrame, output: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def to_parquet(df: DataFrame, output: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     w = (
         df.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
@@ -70,7 +70,7 @@ def _to_parquet(df: DataFrame, output: str, checkpoint: str, name: str | None =
     return w.start()
 
 
-def _with_arrival_clock(stream: DataFrame) -> DataFrame:
+def with_arrival_clock(stream: DataFrame) -> DataFrame:
     """Arrival seconds as an event-time column whose watermark is the largest
     arrival seen, so timers follow it.
 
@@ -129,7 +129,7 @@ def keyed_state_job(
         s = s.filter(F.col("temperature").isNotNull())
     cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
     if timers and not live:
-        s = _with_arrival_clock(s)
+        s = with_arrival_clock(s)
         cols.append("arrival_ts")
         timeout = GroupStateTimeout.EventTimeTimeout
     elif timers:
@@ -140,7 +140,7 @@ def keyed_state_job(
     flagged = [f.name[: -len(P.NAN_SUFFIX)] for f in out.schema.fields if f.name.endswith(P.NAN_SUFFIX)]
     out = P.restore_nan(out, flagged)
     if not live:
-        return _to_parquet(out, output, checkpoint, kind)
+        return to_parquet(out, output, checkpoint, kind)
     return (
         out.writeStream.format("parquet").outputMode("append")
         .option("path", output).option("checkpointLocation", checkpoint)
@@ -156,7 +156,7 @@ def word_count_job(lines: DataFrame, output: str, checkpoint: str) -> StreamingQ
     out = t.groupBy("word").applyInPandasWithState(
         P.running_word_count, P.WORD_COUNT_OUT, P.WORD_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return _to_parquet(out, output, checkpoint, "word_count")
+    return to_parquet(out, output, checkpoint, "word_count")
 
 
 def select_where_sql_job(spark: SparkSession, stream: DataFrame, sql: str, view: str, output: str,
@@ -165,7 +165,7 @@ def select_where_sql_job(spark: SparkSession, stream: DataFrame, sql: str, view:
     result: a filter and projection, so every row is final when emitted.
     ``args`` are the values of the text's named parameters."""
     stream.createOrReplaceTempView(view)
-    return _to_parquet(spark.sql(sql, args=args), output, checkpoint, "select_where")
+    return to_parquet(spark.sql(sql, args=args), output, checkpoint, "select_where")
 
 
 # -- foreachBatch jobs ------------------------------------------------------------------------
@@ -189,7 +189,7 @@ def window_count_job(stream: DataFrame, output: str, checkpoint: str, size_s: in
     window's new count whenever it changes (update mode).  Each micro-batch's
     updates go to their own folder; ``latest_window_counts`` reads the last
     value per window."""
-    s = _with_arrival_clock(stream)
+    s = with_arrival_clock(stream)
     counts = s.groupBy("id", F.window("arrival_ts", f"{size_s} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("row_count")
     ).select(
