@@ -3,6 +3,7 @@ task that handled each row."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -33,6 +34,14 @@ def global_partition(readings: DataFrame) -> DataFrame:
     return _with_task(readings.select("seq", "id", "temperature").repartition(1))
 
 
+def log_begin(task: int) -> None:
+    logging.getLogger(__name__).info("task %d begins", task)
+
+
+def log_end(task: int) -> None:
+    logging.getLogger(__name__).info("task %d has ended", task)
+
+
 def id_length_with_task(
     readings: DataFrame,
     setup: Callable[[int], None] | None = None,

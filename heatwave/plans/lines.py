@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatwave.functions.records import reading_text
 from heatwave.operators import lines as line_ops
 from heatwave.operators import uploads, words
 from heatwave.operators.parse import distinct_lines, require_all_parsed, split_parsed
-from heatwave.session import new_work_dir
+from heatwave.session import new_work_dir, stored
 from heatwave.sinks import stores
 from heatwave.sources import kafka
 from heatwave.sources.tables import reading_lines, sensor_temp, text_lines, topic_records, upload_lines
@@ -63,38 +62,28 @@ def prefix_filter_lines(spark: SparkSession, root: str, prefix: str = "sensor_1"
     return line_ops.prefix_filter_lines(landed_lines(spark, root), prefix)
 
 
-def fan_out_lines(lines: DataFrame, out_dir: str, prefix: str = "sensor_1") -> dict[str, str]:
-    """Write the three per-line branches from one read of ``lines``.
-
-    The deduplicated lines are persisted once and each branch is written
-    from them; returns the folder of each branch.
-    """
-    shared = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        branches = {
-            "lengths": line_ops.line_lengths(shared),
-            "fields": line_ops.line_fields(shared),
-            "prefix": line_ops.prefix_filter_lines(shared, prefix),
-        }
-        paths = {}
-        for name, df in branches.items():
-            paths[name] = f"{out_dir}/{name}"
-            df.write.mode("overwrite").parquet(paths[name])
-    finally:
-        shared.unpersist()
-    return paths
+def fan_out_lines(lines: DataFrame, out_dir: str, prefix: str = "sensor_1") -> dict[str, int]:
+    """Write the three per-line branches from one copy of the distinct lines and
+    return how many rows each got, counted while they are written."""
+    shared = stored(lines, "lines")
+    branches = {
+        "lengths": line_ops.line_lengths(shared),
+        "fields": line_ops.line_fields(shared),
+        "prefix": line_ops.prefix_filter_lines(shared, prefix),
+    }
+    rows = {}
+    for name, branch in branches.items():
+        written = Observation()
+        branch.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        rows[name] = written.get["rows"]
+    return rows
 
 
 def line_basics_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Write lengths, fields and prefix-filtered lines below the checkpoint
     root and report the rows written to each branch."""
-    out = new_work_dir(spark, "line-branches")
-    paths = fan_out_lines(landed_lines(spark, root), out)
-    counts = [
-        spark.read.parquet(p).select(F.lit(name).alias("branch")) for name, p in paths.items()
-    ]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return union.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
+    rows = fan_out_lines(landed_lines(spark, root), new_work_dir(spark, "line-branches"))
+    return spark.createDataFrame(list(rows.items()), "branch string, rows bigint")
 
 
 def landed_files_to_topic_text(spark: SparkSession, root: str) -> DataFrame:
@@ -191,6 +180,16 @@ def topic_producer_retries(spark: SparkSession, root: str) -> DataFrame:
     return kafka.without_retries(topic_records(spark, root))
 
 
+def published_text_to_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Read published readings back into a table, beside one of other values;
+    returns the written readings."""
+    accepted, others = kafka.published_readings(topic_records(spark, root))
+    work = new_work_dir(spark, "published")
+    others.write.parquet(f"{work}/others")
+    accepted.write.parquet(f"{work}/readings")
+    return spark.read.parquet(f"{work}/readings")
+
+
 def union_reading_sources(spark: SparkSession, root: str) -> DataFrame:
     """Readings from landed files and both reading topics in one frame, with
     their origin and position; duplicates kept."""

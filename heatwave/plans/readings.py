@@ -6,10 +6,14 @@ returns the result as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwave.operators import alerts, deliveries, partitioning, routing, running, windows
+from heatwave.operators import alerts, deliveries, grid, health, partitioning, routing, running, windows
+from heatwave.session import new_work_dir
 from heatwave.sinks import messages, stores
 from heatwave.sources import synthetic
 from heatwave.sources.tables import sensor_readings, sensor_temp
@@ -77,7 +81,8 @@ def global_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def id_length_with_task(spark: SparkSession, root: str) -> DataFrame:
-    return partitioning.id_length_with_task(sensor_readings(spark, root))
+    """The length of each reading's id beside its task, which logs its begin and end."""
+    return partitioning.id_length_with_task(sensor_readings(spark, root), partitioning.log_begin, partitioning.log_end)
 
 
 # -- running aggregates ------------------------------------------------------------
@@ -144,6 +149,11 @@ def late_side_output(spark: SparkSession, root: str) -> DataFrame:
     return windows.late_side_output(sensor_readings(spark, root))
 
 
+def minute_grid_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Every sensor's temperature at each full minute, at most ten minutes old."""
+    return grid.carried_forward(sensor_readings(spark, root))
+
+
 # -- alerts and timers -----------------------------------------------------------------
 
 def jump_alert(spark: SparkSession, root: str) -> DataFrame:
@@ -166,18 +176,35 @@ def sensor_alert_feed(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_feed(sensor_readings(spark, root))
 
 
+def sensor_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write one line per known sensor: readings, missing values, alerts, late
+    readings and silences; returns the written report."""
+    path = f"{new_work_dir(spark, 'health')}/report"
+    health.report(sensor_readings(spark, root), sensor_temp(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- sinks -------------------------------------------------------------------------------
 
 def print_labelled(spark: SparkSession, root: str, label: str = "result") -> DataFrame:
     return messages.labelled_lines(sensor_readings(spark, root), label)
 
 
-def kafka_text_sink(spark: SparkSession, root: str) -> DataFrame:
-    return messages.text_messages(sensor_readings(spark, root))
+def kafka_text_sink(spark: SparkSession, root: str, producer_factory: Callable[[], Any] | None = None) -> DataFrame:
+    """Every reading's text form, sent without a key if there is a producer."""
+    out = messages.text_messages(sensor_readings(spark, root))
+    if producer_factory:
+        messages.send(out, messages.TEXT_TOPIC, producer_factory)
+    return out
 
 
-def kafka_record_publish(spark: SparkSession, root: str) -> DataFrame:
-    return messages.keyed_records(sensor_readings(spark, root))
+def kafka_record_publish(spark: SparkSession, root: str, producer_factory: Callable[[], Any] | None = None,
+                         topic: str = "sensor") -> DataFrame:
+    """Readings as records keyed by sensor, sent if there is a producer."""
+    out = messages.keyed_records(sensor_readings(spark, root))
+    if producer_factory:
+        messages.send(out, topic, producer_factory, key="key")
+    return out
 
 
 def redis_latest_hash(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,10 @@ SAME_AS = {
 OVER_LATENESS = ("event_window_min_by", "stream_event_window_min", "late_side_output", "allowed_lateness_firings")
 
 
+# Queries written over the results of others.
+WITHIN = {"sensor_alert_feed": ["rising_alert"], "sensor_health_report": ["jump_alert", "rising_alert", "late_side_output"]}
+
+
 def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
@@ -38,8 +42,8 @@ def sql_for(name: str) -> str:
     text = _read(name)
     if name in OVER_LATENESS:
         text = _read("lateness_classes") + "\n" + text
-    if name == "sensor_alert_feed":
-        text = text.replace("{rising_alert}", _read("rising_alert"))
+    for part in WITHIN.get(name, ()):
+        text = text.replace("{" + part + "}", sql_for(part))
     return text
 
 

@@ -7,6 +7,9 @@ written from one task in ``seq`` order, so the topic keeps their order.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,30 @@ def keyed_records(readings: DataFrame) -> DataFrame:
     )
 
 
+def _in_key_order(messages: DataFrame, key: str | None, order: str | None) -> DataFrame:
+    if key is None or order is None:
+        return messages
+    return messages.repartition(key).sortWithinPartitions(key, order)
+
+
+def send(messages: DataFrame, topic: str, producer_factory: Callable[[], Any], key: str | None = None, order: str | None = "seq") -> None:
+    """Send ``messages`` with a client library instead of Spark's Kafka sink.
+
+    Each task makes one producer, which needs ``send(topic, value=..., key=...)`` and
+    ``flush()``.  Texts go out as UTF-8; keys and order are as in ``publish``.  A task
+    that is tried again sends its messages again.
+    """
+
+    def write(rows: Iterable) -> None:
+        producer = producer_factory()
+        for row in rows:
+            value = row["value"]
+            producer.send(topic, value=value.encode() if isinstance(value, str) else bytes(value), key=None if key is None else bytes(row[key]))
+        producer.flush()
+
+    _in_key_order(messages, key, order).foreachPartition(write)
+
+
 def publish(
     messages: DataFrame,
     topic: str,
@@ -58,9 +85,7 @@ def publish(
     """Write ``messages`` (a ``value`` column, optionally a key column) to a
     topic.  With a key, rows are grouped by key and sorted by ``order``
     within each task, so a key's records reach its partition in order."""
-    out = messages
-    if key is not None and order is not None:
-        out = out.repartition(key).sortWithinPartitions(key, order)
+    out = _in_key_order(messages, key, order)
     cols = [F.col("value")]
     if key is not None:
         cols.append(F.col(key).alias("key"))

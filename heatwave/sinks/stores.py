@@ -28,7 +28,11 @@ SEARCH_INDEX = "sensor"
 
 def latest_hash_fields(readings: DataFrame, hash_name: str = HASH_NAME) -> DataFrame:
     """(hash, field, value): per sensor its latest temperature as text."""
-    latest = latest_per_key(readings)
+    return hash_fields(latest_per_key(readings), hash_name)
+
+
+def hash_fields(latest: DataFrame, hash_name: str = HASH_NAME) -> DataFrame:
+    """(hash, field, value) of rows with an ``id`` and its ``temperature``."""
     return latest.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"),
                          double_text("temperature").alias("value"))
 
@@ -72,6 +76,14 @@ def search_documents(readings: DataFrame, index: str = SEARCH_INDEX) -> DataFram
     )
 
 
+def line_documents(readings: DataFrame, index: str = SEARCH_INDEX) -> DataFrame:
+    """(path, line_no, index, doc_id, id, temperature, time): one document per
+    parsed line of a landed file, its fields as strings."""
+    return readings.select(
+        "path", "line_no", F.lit(index).alias("index"), F.concat_ws("#", "path", F.col("line_no").cast("string")).alias("doc_id"),
+        "id", double_text("temperature").alias("temperature"), F.col("epoch_s").cast("string").alias("time"))
+
+
 def bulk_actions(doc_id: str, index: str, source: str) -> list[str]:
     """The two NDJSON lines of one ``index`` action in a bulk request."""
     import json

@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatwave.functions.numbers import parse_double, parse_long
 from heatwave.functions.text import utf8_text
 from heatwave.operators.ordered import DEFAULT_MAX_CHUNKS, DEFAULT_ROWS_PER_CHUNK, carry, split_hot_keys
 from heatwave.operators.parse import reading_fields
@@ -157,3 +158,20 @@ def without_retries(records: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_C
     return rows.withColumn("_record", record).groupBy(*place, "_record").agg(
         own.alias("_own"), F.count(F.lit(1)).alias("deliveries"), F.max("offset").alias("last_offset"),
     ).select(*place, F.col("_record").alias("offset"), "_own.*", "deliveries", "last_offset")
+
+
+# A reading's text form.  The id may hold anything, so it ends at the last place
+# where the next field can begin.
+_TEXT_FORM = r"(?s)\ASensorReading\{id='(.*)', timeStamp=(.*?), temperature=(.*)\}\z"
+
+
+def published_readings(records: DataFrame, topic: str = "sensor_out") -> tuple[DataFrame, DataFrame]:
+    """(readings, others): values in the text form read back into typed
+    readings, and the records with any other value."""
+    text = records.filter(F.col("topic") == topic).select("topic", "partition", "offset", utf8_text("value").alias("value"))
+    field = [F.regexp_extract("value", _TEXT_FORM, k) for k in (1, 2, 3)]
+    known = field[2] != "null"
+    parsed = text.withColumns({"id": field[0], "epoch_s": parse_long(field[1]), "temperature": F.when(known, parse_double(field[2]))})
+    ok = F.coalesce(F.col("value").rlike(_TEXT_FORM) & F.col("epoch_s").isNotNull() & (~known | F.col("temperature").isNotNull()), F.lit(False))
+    return (parsed.filter(ok).select("partition", "offset", "id", "epoch_s", "temperature"),
+            parsed.filter(~ok).select("topic", "partition", "offset", "value"))

@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A stream of files ignores those older than this, counted from the newest one
+# seen.  Ten years keeps files that land late; seen paths are remembered as long.
+MAX_FILE_AGE = "3650d"
+
 LINE_COLUMNS = ["path", "line_no", "value", "landed"]
 LINES_SCHEMA = "path string, line_no bigint, value string, landed timestamp"
 
@@ -32,7 +36,7 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
 def read_landed(spark: SparkSession, folder: str, layout: str = "text", streaming: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines under ``folder``, batch or as a stream of new files."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if streaming else spark.read
     if max_files_per_trigger and streaming:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if layout == "text":

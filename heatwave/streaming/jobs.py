@@ -23,15 +23,13 @@ from heatwave.operators import windows
 from heatwave.operators.parse import split_parsed
 from heatwave.operators.words import tokens
 from heatwave.session import folder_exists
-from heatwave.sinks.stores import jdbc_upsert, upserted_target
+from heatwave.sinks.stores import hash_fields, jdbc_upsert, line_documents, upserted_target
+from heatwave.sources.landed import MAX_FILE_AGE
 from heatwave.sources.tables import COLUMNS
 from heatwave.streaming import processors as P
 
 READINGS_SCHEMA = "seq bigint, id string, epoch_s bigint, temperature double, arrival_s bigint"
 TEXT_LINES_SCHEMA = "line_id bigint, path string, line_no bigint, value string"
-# The file source ignores files older than this, counted from the newest one
-# seen.  Ten years keeps files that land late; seen paths are remembered as long.
-MAX_FILE_AGE = "3650d"
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -170,7 +168,7 @@ def select_where_sql_job(spark: SparkSession, stream: DataFrame, sql: str, view:
 
 # -- foreachBatch jobs ------------------------------------------------------------------------
 
-def _batch_writer(fn: Callable[[DataFrame, int], None], stream: DataFrame, checkpoint: str,
+def batch_writer(fn: Callable[[DataFrame, int], None], stream: DataFrame, checkpoint: str,
                   mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.outputMode(mode).foreachBatch(fn)
@@ -180,7 +178,7 @@ def _batch_writer(fn: Callable[[DataFrame, int], None], stream: DataFrame, check
     )
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch={batch_id}")
 
 
@@ -198,7 +196,7 @@ def window_count_job(stream: DataFrame, output: str, checkpoint: str, size_s: in
         F.unix_seconds(F.col("w.end")).alias("window_end_s"),
         "row_count",
     )
-    return _batch_writer(lambda df, b: _write_batch(df, output, b), counts, checkpoint, "update")
+    return batch_writer(lambda df, b: write_batch(df, output, b), counts, checkpoint, "update")
 
 
 def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -214,7 +212,7 @@ def total_count_job(stream: DataFrame, output: str, checkpoint: str) -> Streamin
     """A running total of all rows; the count lives in the checkpointed state
     and each micro-batch writes the total so far."""
     total = stream.groupBy().agg(F.count(F.lit(1)).alias("readings"))
-    return _batch_writer(lambda df, b: _write_batch(df, output, b), total, checkpoint, "complete")
+    return batch_writer(lambda df, b: write_batch(df, output, b), total, checkpoint, "complete")
 
 
 def latest_total(spark: SparkSession, output: str) -> DataFrame:
@@ -222,43 +220,91 @@ def latest_total(spark: SparkSession, output: str) -> DataFrame:
     return log.agg(F.max_by("readings", "batch").alias("readings"))
 
 
-def latest_upsert_job(stream: DataFrame, initial_target: DataFrame, target_dir: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each sensor's latest temperature into a versioned target table
-    after every micro-batch.
+def _latest(rows: DataFrame, value: str, order: list[str]) -> DataFrame:
+    """Each id's last ``value`` in ``order``, kept in the checkpoint beside its
+    place: in update mode, a micro-batch gives the ids it touched, and a row that
+    comes after later ones changes nothing."""
+    return rows.groupBy("id").agg(F.max(F.struct(*order, value)).alias("_last")).select("id", F.col(f"_last.{value}").alias(value))
 
-    Version ``b`` is built from the newest version before ``b`` (or the
-    initial target) and the batch's last reading per sensor, so replaying
-    batch ``b`` rebuilds the same version.
-    """
-    spark = stream.sparkSession
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = _newest_version(spark, target_dir, below=batch_id)
-        base = initial_target if prev is None else prev
-        last = batch.filter(F.col("temperature").isNotNull()).groupBy("id").agg(
-            F.max_by("temperature", "seq").alias("temp")
-        )
-        upserted_target(base.select("id", "temp"), last).write.mode("overwrite").parquet(
-            f"{target_dir}/version={batch_id}"
-        )
+def _latest_temps(stream: DataFrame) -> DataFrame:
+    return _latest(stream.filter(F.col("temperature").isNotNull()).withColumnRenamed("temperature", "temp"), "temp", ["seq"])
+
+
+def _last_written(log: DataFrame, key: str) -> DataFrame:
+    """The rows that the last micro-batch wrote for each key."""
+    columns = [c for c in log.columns if c != "batch"]
+    return log.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("_row")).select("_row.*")
+
 
-    return _batch_writer(upsert, stream, checkpoint)
+def latest_upsert_job(stream: DataFrame, changes_dir: str, checkpoint: str) -> StreamingQuery:
+    """Write the sensors whose latest temperature a micro-batch may change;
+    ``current_target`` applies them to the target table."""
+    return batch_writer(lambda df, b: write_batch(df, changes_dir, b), _latest_temps(stream), checkpoint, "update")
+
+
+def current_target(spark: SparkSession, changes_dir: str, initial_target: DataFrame) -> DataFrame:
+    """The target after all micro-batches so far: one row per id."""
+    if not folder_exists(spark, changes_dir):
+        return initial_target.select("id", "temp")
+    return upserted_target(initial_target, _last_written(spark.read.parquet(changes_dir), "id"))
 
 
 def database_upsert_job(stream: DataFrame, url: str, table: str, checkpoint: str,
                         properties: dict[str, str] | None = None) -> StreamingQuery:
     """Upsert each sensor's latest temperature into a relational table after
     every micro-batch.  A replayed batch sets the same values again."""
+    return batch_writer(lambda df, _: jdbc_upsert(df.sparkSession, df, url, table, properties),
+                        _latest_temps(stream), checkpoint, "update")
+
+
+def _deliver(rows: DataFrame, write: Callable[[DataFrame], None] | None, log: str, checkpoint: str, mode: str) -> StreamingQuery:
+    """Give each micro-batch's rows to ``write`` and keep them below ``log``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, log, batch_id)
+        if write:
+            write(batch.sparkSession.read.schema(batch.schema).parquet(f"{log}/batch={batch_id}"))
+
+    return batch_writer(run, rows, checkpoint, mode)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        last = batch.filter(F.col("temperature").isNotNull()).groupBy("id").agg(
-            F.max_by("temperature", "seq").alias("temp"))
-        jdbc_upsert(batch.sparkSession, last, url, table, properties)
 
-    return _batch_writer(upsert, stream, checkpoint)
+def _files_job(lines: DataFrame, rows: DataFrame, write: Callable[[DataFrame], None] | None, output: str, checkpoint: str, mode: str) -> None:
+    """Deliver ``rows`` made from landed lines, and set malformed lines aside."""
+    run_until_caught_up(_deliver(rows, write, f"{output}/delivered", f"{checkpoint}/delivered", mode))
+    malformed = split_parsed(lines)[1]
+    run_until_caught_up(to_parquet(malformed, f"{output}/malformed", f"{checkpoint}/malformed"))
 
 
-def _newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
+def run_files_to_hash(lines: DataFrame, output: str, checkpoint: str, write: Callable[[DataFrame], None] | None = None) -> None:
+    """One run from newly landed lines to the hash of latest temperatures.
+
+    ``write`` gets the (hash, field, value) rows that a micro-batch may change, for
+    example ``lambda fields: write_hash(fields, client_factory)``.  Arrival is
+    (landed, path, line_no), so a file taken up late does not overwrite newer
+    values, and a replayed micro-batch writes the same values again.
+    """
+    latest = _latest(split_parsed(lines)[0], "temperature", ["landed", "path", "line_no"])
+    _files_job(lines, hash_fields(latest), write, output, checkpoint, "update")
+
+
+def hash_contents(spark: SparkSession, output: str) -> DataFrame:
+    """The (hash, field, value) rows that the hash holds after all runs."""
+    return _last_written(spark.read.parquet(f"{output}/delivered"), "field")
+
+
+def run_files_to_index(lines: DataFrame, output: str, checkpoint: str, write: Callable[[DataFrame], None] | None = None) -> None:
+    """One run from newly landed lines to a search index.  A document's id is
+    its file and line, so a line that comes again overwrites it."""
+    _files_job(lines, line_documents(split_parsed(lines)[0]), write, output, checkpoint, "append")
+
+
+def index_contents(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that the index holds after all runs."""
+    return _last_written(spark.read.parquet(f"{output}/delivered"), "doc_id")
+
+
+def newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
     """Rows of the newest ``version=<n>`` folder below ``below``, or None.
 
     Versions are written by micro-batch ``n``; every version below the
@@ -273,11 +319,6 @@ def _newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame |
     return versions.filter(F.col("version") == newest).drop("version")
 
 
-def current_target(spark: SparkSession, target_dir: str, initial_target: DataFrame) -> DataFrame:
-    newest = _newest_version(spark, target_dir, below=2**62)
-    return initial_target.select("id", "temp") if newest is None else newest
-
-
 ACCEPTED_SCHEMA = "seq bigint, id string, epoch_s bigint, temperature double, window_end_s bigint"
 # Spark's watermark on window ends must never pass a window that can still
 # accept a late reading: accepted windows end after (largest event - 62 s)
@@ -295,14 +336,14 @@ def lateness_job(stream: DataFrame, state_dir: str, late_output: str, checkpoint
     marks = f"{state_dir}/watermark"
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        prev = _newest_version(spark, marks, below=batch_id)
+        prev = newest_version(spark, marks, below=batch_id)
         carried = None if prev is None else prev.first()["max_epoch_s"]
         b = batch.persist()
         try:
             c = windows.classify_lateness(b, initial_max=carried).persist()
             cols = ["seq", "id", "epoch_s", "temperature", "window_end_s"]
-            _write_batch(c.filter(F.col("kind") == "too_late").select(*cols), late_output, batch_id)
-            _write_batch(c.filter(F.col("kind") != "too_late").select(*cols), f"{state_dir}/accepted", batch_id)
+            write_batch(c.filter(F.col("kind") == "too_late").select(*cols), late_output, batch_id)
+            write_batch(c.filter(F.col("kind") != "too_late").select(*cols), f"{state_dir}/accepted", batch_id)
             top = b.filter(F.col("temperature").isNotNull()).agg(F.max("epoch_s").alias("m")).first()["m"]
             newest = top if carried is None else (carried if top is None else max(carried, top))
             spark.createDataFrame([(newest,)], "max_epoch_s bigint").write.mode("overwrite").parquet(
@@ -312,7 +353,7 @@ def lateness_job(stream: DataFrame, state_dir: str, late_output: str, checkpoint
         finally:
             b.unpersist()
 
-    return _batch_writer(classify, stream, checkpoint)
+    return batch_writer(classify, stream, checkpoint)
 
 
 def window_minimum_job(spark: SparkSession, state_dir: str, output: str, checkpoint: str) -> StreamingQuery:
@@ -332,7 +373,7 @@ def window_minimum_job(spark: SparkSession, state_dir: str, output: str, checkpo
             F.col("_c.s").alias("seq"), F.col("_c.e").alias("epoch_s"), F.col("_c.t").alias("temperature"),
         )
     )
-    return _batch_writer(lambda df, b: _write_batch(df, output, b), mins, checkpoint, "update")
+    return batch_writer(lambda df, b: write_batch(df, output, b), mins, checkpoint, "update")
 
 
 def run_event_windows(stream: DataFrame, output: str, late_output: str, state_dir: str, checkpoint: str) -> None:
@@ -385,14 +426,14 @@ def ingest_lines_job(lines: DataFrame, readings_out: str, quarantine_out: str, c
         try:
             accepted, malformed = split_parsed(b)
             landing_day = F.to_date("landed").alias("day")
-            _write_batch(accepted.select("path", "line_no", "landed", "id", "epoch_s", "temperature", landing_day),
+            write_batch(accepted.select("path", "line_no", "landed", "id", "epoch_s", "temperature", landing_day),
                          readings_out, batch_id, "day")
-            _write_batch(malformed.select("path", "line_no", "landed", "value", landing_day),
+            write_batch(malformed.select("path", "line_no", "landed", "value", landing_day),
                          quarantine_out, batch_id, "day")
         finally:
             b.unpersist()
 
-    return _batch_writer(write, lines, checkpoint)
+    return batch_writer(write, lines, checkpoint)
 
 
 def fan_out_job(
@@ -409,8 +450,8 @@ def fan_out_job(
         b = batch.persist()
         try:
             for name, branch in branches.items():
-                _write_batch(branch(b), f"{out_dir}/{name}", batch_id)
+                write_batch(branch(b), f"{out_dir}/{name}", batch_id)
         finally:
             b.unpersist()
 
-    return _batch_writer(write, stream, checkpoint)
+    return batch_writer(write, stream, checkpoint)

@@ -12,14 +12,17 @@ from heatwave.plans import lines, readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs that write files while they are planned.
-WRITES = {"line_basics_fan_out"}
+WRITES = {"line_basics_fan_out", "landed_files_to_hourly_summary", "uploaded_files_to_readings",
+          "published_text_to_readings", "sensor_health_report"}
+# Jobs that call functions of the user's in every task.
+HOOKS = {"id_length_with_task"}
 
 
 def _jobs():
     for module in (readings, lines):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and name not in WRITES:
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and name not in WRITES | HOOKS:
                 yield name, fn
 
 

@@ -6,11 +6,15 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from heatwave.plans import readings
 from heatwave.sinks import stores
 from heatwave.sources.tables import sensor_readings, sensor_temp
+from tests.clients import FileHash, FileProducer, received
 
 
 def test_jdbc_upsert_updates_inserts_and_replays(spark, sf001, tmp_path):
@@ -26,42 +30,30 @@ def test_jdbc_upsert_updates_inserts_and_replays(spark, sf001, tmp_path):
         assert got == expected
 
 
-class FakePipeline:
-    """In-memory stand-in for a pipelined key-value client."""
-
-    store: dict = {}
-
-    def hset(self, name, key, value):
-        FakePipeline.store.setdefault(name, {})[key] = value
-
-    def execute(self):
-        return None
-
-
-class FakeClient:
-    def pipeline(self):
-        return FakePipeline()
-
-
-def test_hash_writer_is_idempotent(spark, sf001):
-    fields = stores.latest_hash_fields(sensor_readings(spark, sf001)).repartition(1)
-    rows = {r.field: r.value for r in fields.collect()}
-
-    written = {}
-
-    def write_local(df):
-        # foreachPartition runs in worker processes here, so collect the
-        # calls through a local iterator instead of shared memory
-        for part in [df.collect()]:
-            pipe = FakeClient().pipeline()
-            for r in part:
-                pipe.hset(r["hash"], r["field"], r["value"])
-        written.update(FakePipeline.store.get("sensor_temp", {}))
-
-    write_local(fields)
-    write_local(fields)
-    assert written == rows
-    stores.write_hash(fields, FakeClient)  # runs on executors without error
+def test_hash_writer(spark, sf001, tmp_path):
+    fields = stores.latest_hash_fields(sensor_readings(spark, sf001))
+    want = {r.field: r.value for r in fields.collect()}
+    for _ in range(2):  # the second run replays the same input
+        stores.write_hash(fields, partial(FileHash, str(tmp_path)), batch=7)
+        assert FileHash(str(tmp_path)).contents("sensor_temp") == want
+
+
+def test_text_messages_are_sent_without_a_key(spark, sf001, tmp_path):
+    want = [r.value for r in readings.kafka_text_sink(spark, sf001, partial(FileProducer, str(tmp_path))).collect()]
+    got = [m for batch in received(str(tmp_path)) for m in batch]
+    assert {(m["topic"], m["key"]) for m in got} == {("sinkTest", None)}
+    assert sorted(m["value"] for m in got) == sorted(want)
+
+
+def test_keyed_records_keep_their_order(spark, sf001, tmp_path):
+    sent = readings.kafka_record_publish(spark, sf001, partial(FileProducer, str(tmp_path))).orderBy("seq").collect()
+    want, got = defaultdict(list), defaultdict(list)
+    for r in sent:
+        want[r.key.decode()].append(r.value.decode())
+    for batch in received(str(tmp_path)):
+        for m in batch:
+            got[m["key"]].append(m["value"])
+    assert got == want
 
 
 def test_bulk_documents(spark, sf001, tmp_path):

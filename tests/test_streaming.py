@@ -69,7 +69,7 @@ def test_window_total_sql_and_upsert_jobs(spark, sf001, tmp_path):
         jobs.run_until_caught_up(jobs.select_where_sql_job(
             spark, jobs.readings_stream(spark, f"{w}/in/*"), sql, "readings_live", f"{w}/sql", f"{w}/c3"))
         jobs.run_until_caught_up(jobs.latest_upsert_job(
-            jobs.readings_stream(spark, f"{w}/in/*"), initial, f"{w}/target", f"{w}/c4"))
+            jobs.readings_stream(spark, f"{w}/in/*"), f"{w}/target", f"{w}/c4"))
     assert rows_of_spark(jobs.latest_window_counts(spark, f"{w}/win")) == rows_of_spark(
         windows.processing_window_count(src))
     assert jobs.latest_total(spark, f"{w}/tot").first().readings == src.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import statistics
 from collections import defaultdict
 
@@ -63,6 +64,38 @@ def test_long_runs_of_retries_cross_chunks(spark):
     assert sorted(map(list, kafka.without_retries(df, 4).collect()), key=lambda r: r[2]) == folded_retries(df.collect())
 
 
+def test_published_readings_come_back(spark, folder):
+    source = sensor_readings(spark, folder)
+    text = readings.kafka_text_sink(spark, folder)
+    sent = text.selectExpr("'sensor_out' AS topic", "0 AS partition", "seq AS offset", "encode(value, 'UTF-8') AS value")
+    back, others = kafka.published_readings(sent)
+    key = lambda rows: sorted((r[0], r[1], r[2], str(r[3])) for r in rows)
+    assert key(back.drop("partition").collect()) == key(source.select("seq", "id", "epoch_s", "temperature").collect())
+    assert others.isEmpty()
+
+
+def test_other_published_values_are_set_aside(spark, folder):
+    got = lines.published_text_to_readings(spark, folder).collect()
+    form = re.compile(r"SensorReading\{id='(.*)', timeStamp=([+-]?[0-9]+), temperature=([-0-9.eE+]+|NaN|null)\}", re.S)
+    records = topic_records(spark, folder).filter("topic = 'sensor_out' AND value IS NOT NULL").collect()
+    want = {(r.partition, r.offset, m[1], int(m[2])) for r in records if (m := form.fullmatch(r.value.decode(errors="replace")))}
+    assert {(r.partition, r.offset, r.id, r.epoch_s) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("value,reading", [
+    ("SensorReading{id='a', timeStamp=1, temperature=2}', timeStamp=+3, temperature=null}", ("a', timeStamp=1, temperature=2}", 3, None)),
+    ("SensorReading{id='', timeStamp=-1, temperature=1e3}", ("", -1, 1000.0)),
+    ("SensorReading{id='a', timeStamp=1, temperature=2} ", None),
+    ("SensorReading{id='a', timeStamp=1.5, temperature=2}", None),
+    ("SensorReading{id='a', timeStamp=1, temperature=}", None),
+])
+def test_text_forms(spark, value, reading):
+    df = spark.createDataFrame([("sensor_out", 0, 1, value.encode())], "topic string, partition int, offset long, value binary")
+    got, others = kafka.published_readings(df)
+    assert [tuple(r)[2:] for r in got.collect()] == ([reading] if reading else [])
+    assert others.count() == (reading is None)
+
+
 def files_of(rows) -> dict:
     files = defaultdict(dict)
     for r in rows:
