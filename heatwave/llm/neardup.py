@@ -25,8 +25,10 @@ from heatwave.session import checkpointed
 
 BANDS, ROWS = 46, 7
 GROWTH = 4
-#: Most pairs that are broadcast.
-FEW_PAIRS = 200_000
+# Shingles that are hashed at a time.
+_BLOCK = 4096
+#: Bytes of shingle sets on each side of a tile of pairs.
+TILE_BYTES = 8_000_000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32)
@@ -42,8 +44,12 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash for each band of the min-max signature, and a sketch of four
     bits from each of its values."""
     folded = (shingles >> np.uint64(32)).astype(np.uint32)
-    values = folded[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]
-    values = np.concatenate([values.min(axis=1), values.max(axis=1)]).astype(np.uint64)
+    ends = []
+    for i in range(0, len(folded), _BLOCK):
+        values = folded[None, i:i + _BLOCK] * _FACTORS[:, None] + _SHIFTS[:, None]
+        ends.append((values.min(axis=1), values.max(axis=1)))
+    least, most = zip(*ends)
+    values = np.concatenate([np.min(least, axis=0), np.max(most, axis=0)]).astype(np.uint64)
     nibbles = np.zeros(-(-len(values) // 16) * 16, np.uint64)
     nibbles[:len(values)] = mixed(values) & np.uint64(15)
     sketch = np.bitwise_or.reduce(nibbles.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1)
@@ -138,21 +144,37 @@ def _alike(a: str, b: str, percent: int) -> Column:
 
 def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b`` and the ``sum`` of their sizes) whose full sets are
-    alike enough.  Few pairs are broadcast, so that only their sets move."""
-
-    def both(pairs: DataFrame, values: DataFrame, column: str, few: bool) -> DataFrame:
-        for side in ("a", "b"):
-            own = values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
-            if few:
-                own = own.join(F.broadcast(pairs.select(side).distinct()), side, "left_semi")
-            pairs = pairs.join(own, side)
-        return pairs
-
-    sketched = both(pairs, sketches, "sketch", False)
-    likely = checkpointed(sketched.where(_alike("sketch_a", "sketch_b", percent)).select("a", "b", "sum"))
-    full = both(likely, shingles, "shingles", likely.count() <= FEW_PAIRS)
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return full.where(common * 100 >= (F.col("sum") - common) * percent).select("a", "b")
+    alike enough.
+
+    Pairs that sketches leave open are laid out in tiles: documents are dealt to
+    blocks, and a tile has the pairs between two blocks.  A set moves once for each
+    tile that needs it and not with every pair, however many partners it has.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    likely = checkpointed(pairs.where(_alike("sketch_a", "sketch_b", percent)).select("a", "b", "sum"))
+    total = likely.agg(F.sum("sum")).first()[0] or 0
+    ids = likely.select("a").union(likely.select("b")).distinct().count()
+    size = total * 4 // max(likely.count(), 1) * ids
+    blocks = F.lit(max(1, -(-size // TILE_BYTES)))
+    tiles = likely.withColumns({f"tile_{x}": F.pmod(F.xxhash64(x), blocks) for x in ("a", "b")})
+    tile = ["tile_a", "tile_b"]
+    needed = tiles.select(*(F.col(t).alias(t) for t in tile), F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = needed.join(shingles, "id")
+
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        lists = sets.column("shingles").combine_chunks()
+        at, flat = np.asarray(lists.offsets), lists.values.to_numpy().view(np.uint64)
+        known = {i: flat[a:b] for i, a, b in zip(sets.column("id").to_pylist(), at[:-1], at[1:])}
+        alike = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            size = len(known[a]) + len(known[b])
+            merged = np.sort(np.concatenate([known[a], known[b]]), kind="stable")
+            common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+            alike.append(common * 100 >= (size - common) * percent)
+        return pairs.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return tiles.groupBy(*tile).cogroup(sets.groupBy(*tile)).applyInArrow(compare, "a bigint, b bigint")
 
 
 def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
