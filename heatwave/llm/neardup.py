@@ -12,23 +12,27 @@ for each member, and still no proposed link is left out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from heatwave.llm.components import components
 from heatwave.llm.marks import bitmap, marked
 from heatwave.llm.text import gram_hashes, map_text, mixed, word_hashes
-from heatwave.session import checkpointed
+from heatwave.session import checkpointed, stored
 
 BANDS, ROWS = 46, 7
 GROWTH = 4
 # Shingles that are hashed at a time.
 _BLOCK = 4096
-#: Bytes of shingle sets on each side of a tile of pairs.
+#: Bytes of arrays on each side of a tile of pairs.
 TILE_BYTES = 8_000_000
+#: About the most pairs in a tile.
+TILE_PAIRS = 30_000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS // 2, dtype=np.uint32)
@@ -130,51 +134,65 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches leave it open that the sets reach ``percent``.
+def _compared(pairs: DataFrame, values: DataFrame, size: int, keep: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose ``values`` (``id`` and an array) pass ``keep``.
 
-    Of the 322 signature values a pair at the limit shares ``percent`` on
-    average; the bound lies over five standard deviations lower.
+    Pairs are laid out in tiles: documents are dealt to blocks, and a tile has the
+    pairs between two blocks.  An array moves once for each tile that needs it and
+    not with every pair, however many partners it has.  ``size`` is that of all
+    arrays in bytes; blocks are small enough for a task to hold two of them.
+    ``keep`` gets all arrays of a tile end to end, their offsets, and the places of
+    each pair's two arrays.
     """
-    values = BANDS * ROWS
-    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    share = percent / 100
-    return apart <= 2 * values * (1 - share + 7 * (share * (1 - share) / values) ** 0.5)
+    blocks = F.lit(max(1, -(-size // TILE_BYTES), round((pairs.count() / TILE_PAIRS) ** 0.5)))
+    tile, value = ["tile_a", "tile_b"], values.columns[1]
+    tiles = pairs.withColumns({f"tile_{x}": F.pmod(F.xxhash64(x), blocks) for x in ("a", "b")})
+    needed = [tiles.select(*(F.col(t).alias(t) for t in tile), F.col(x).alias("id")).distinct() for x in ("a", "b")]
+    arrays = needed[0].union(needed[1]).distinct().join(values, "id")
+
+    def compare(pairs: pa.Table, arrays: pa.Table) -> pa.Table:
+        lists = arrays.column(value).combine_chunks()
+        ids = arrays.column("id").to_numpy()
+        order = np.argsort(ids)
+        at = [order[np.searchsorted(ids, pairs.column(x).to_numpy(), sorter=order)] for x in ("a", "b")]
+        return pairs.select(["a", "b"]).filter(pa.array(keep(lists.values.to_numpy(), np.asarray(lists.offsets), *at)))
+
+    return tiles.groupBy(*tile).cogroup(arrays.groupBy(*tile)).applyInArrow(compare, "a bigint, b bigint")
 
 
 def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b`` and the ``sum`` of their sizes) whose full sets are
-    alike enough.
+    """The ``pairs`` (``a`` and ``b``) whose full sets are alike enough.
 
-    Pairs that sketches leave open are laid out in tiles: documents are dealt to
-    blocks, and a tile has the pairs between two blocks.  A set moves once for each
-    tile that needs it and not with every pair, however many partners it has.
+    Sketches tell first which pairs can be.  Of the 322 signature values a pair at
+    the limit shares ``percent`` on average; the bound lies over five standard
+    deviations lower.
     """
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    likely = checkpointed(pairs.where(_alike("sketch_a", "sketch_b", percent)).select("a", "b", "sum"))
-    total = likely.agg(F.sum("sum")).first()[0] or 0
-    ids = likely.select("a").union(likely.select("b")).distinct().count()
-    size = total * 4 // max(likely.count(), 1) * ids
-    blocks = F.lit(max(1, -(-size // TILE_BYTES)))
-    tiles = likely.withColumns({f"tile_{x}": F.pmod(F.xxhash64(x), blocks) for x in ("a", "b")})
-    tile = ["tile_a", "tile_b"]
-    needed = tiles.select(*(F.col(t).alias(t) for t in tile), F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = needed.join(shingles, "id")
-
-    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-        lists = sets.column("shingles").combine_chunks()
-        at, flat = np.asarray(lists.offsets), lists.values.to_numpy().view(np.uint64)
-        known = {i: flat[a:b] for i, a, b in zip(sets.column("id").to_pylist(), at[:-1], at[1:])}
-        alike = []
-        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
-            size = len(known[a]) + len(known[b])
-            merged = np.sort(np.concatenate([known[a], known[b]]), kind="stable")
-            common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-            alike.append(common * 100 >= (size - common) * percent)
-        return pairs.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    return tiles.groupBy(*tile).cogroup(sets.groupBy(*tile)).applyInArrow(compare, "a bigint, b bigint")
+    values, share = BANDS * ROWS, percent / 100
+    most_apart = 2 * values * (1 - share + 7 * (share * (1 - share) / values) ** 0.5)
+
+    def sketches_alike(flat: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        rows = flat.view(np.uint64)[offsets[0]:offsets[-1]].reshape(len(offsets) - 1, -1)
+        found = np.zeros(len(a), bool)
+        for i in range(0, len(a), _BLOCK):
+            apart = np.bitwise_count(rows[a[i:i + _BLOCK]] ^ rows[b[i:i + _BLOCK]]).sum(axis=1, dtype=np.int64)
+            found[i:i + _BLOCK] = apart <= most_apart
+        return found
+
+    def sets_alike(flat: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(a), bool)
+        for i, (x, y) in enumerate(zip(a, b)):
+            both = np.sort(np.concatenate([flat[offsets[x]:offsets[x + 1]], flat[offsets[y]:offsets[y + 1]]]), kind="stable")
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            found[i] = common * 100 >= (len(both) - common) * percent
+        return found
+
+    def bytes_of(pairs: DataFrame, arrays: DataFrame) -> int:
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        return 8 * (arrays.join(ids, "id", "left_semi").agg(F.sum(F.size(arrays.columns[1]))).first()[0] or 0)
+
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    likely = stored(_compared(pairs, sketches, bytes_of(pairs, sketches), sketches_alike), "pairs")
+    return _compared(likely, shingles, bytes_of(likely, shingles), sets_alike)
 
 
 def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +215,7 @@ def components_of_members(members: DataFrame, sketches: DataFrame, shingles: Dat
             "bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("comp").alias("ca"), F.col("place").alias("pa"))
         pairs = (live.join(centre, "bucket").where("place > pa and comp <> ca")
                  .where(F.least("n", "na") * 100 >= F.greatest("n", "na") * percent)
-                 .select("a", F.col("id").alias("b"), (F.col("n") + F.col("na")).alias("sum")).distinct())
+                 .select("a", F.col("id").alias("b")).distinct())
         new = linked(pairs, sketches, shingles, percent)
         links = checkpointed(new if links is None else new.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         group = components(links)
