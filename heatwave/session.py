@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,18 +52,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the session's checkpoint folder: a reliable
     copy that cuts lineage, so later consumers neither recompute it nor lose
     it with an executor.  Applies ``spark.checkpoint.dir`` to the context
-    first when only the session setting names it.  Without a checkpoint
-    folder the frame is returned as it is: consumers then recompute it from
-    its lineage, with the same result."""
+    first when only the session setting names it, and raises an error if
+    nothing names a folder."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove each query's shuffle files as soon as it ends.  For loops that run
+    many small queries and keep their results in the checkpoint folder: their
+    files would otherwise stay until the driver next collects garbage.  Start no
+    frame twice inside, as its stages would run again."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in its file system."""
     jvm = spark.sparkContext._jvm
