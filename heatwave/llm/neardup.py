@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from heatwave.llm.components import components
 from heatwave.llm.marks import bitmap, marked
 from heatwave.llm.text import gram_hashes, map_text, mixed, word_hashes
-from heatwave.session import checkpointed, stored
+from heatwave.session import checkpointed, short_lived_shuffles, stored
 
 BANDS, ROWS = 46, 7
 GROWTH = 16
@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .where("place > 0 or next is not null").drop("next"))
     shingles = checkpointed(_sets_of(docs, members.select("id").distinct(), words))
     sketches = sets.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi")
-    group = components_of_members(members, sketches, shingles, percent)
+    with short_lived_shuffles(docs.sparkSession):
+        group = components_of_members(members, sketches, shingles, percent)
     found = sets.join(group, F.col("id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return fingerprints(docs, words, signed=False).join(found, "set_id", "left").select(
@@ -135,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _compared(pairs: DataFrame, values: DataFrame, size: int, keep: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose ``values`` (``id`` and an array) pass ``keep``.
+    """The ``pairs`` (``a``, ``b`` and more) whose ``values`` (``id`` and an array) pass ``keep``.
 
     Pairs are laid out in tiles: documents are dealt to blocks, and a tile has the
     pairs between two blocks.  An array moves once for each tile that needs it and
@@ -145,23 +146,23 @@ def _compared(pairs: DataFrame, values: DataFrame, size: int, keep: Callable[[np
     each pair's two arrays.
     """
     blocks = F.lit(max(1, -(-size // TILE_BYTES), round((pairs.count() / TILE_PAIRS) ** 0.5)))
-    tile, value = ["tile_a", "tile_b"], values.columns[1]
+    tile, value, columns = ["tile_a", "tile_b"], values.columns[1], pairs.columns
     tiles = pairs.withColumns({f"tile_{x}": F.pmod(F.xxhash64(x), blocks) for x in ("a", "b")})
-    needed = [tiles.select(*(F.col(t).alias(t) for t in tile), F.col(x).alias("id")).distinct() for x in ("a", "b")]
-    arrays = needed[0].union(needed[1]).distinct().join(values, "id")
+    needed = tiles.select(*(F.col(t).alias(t) for t in tile), F.explode(F.array("a", "b")).alias("id")).distinct()
+    arrays = needed.join(values, "id")
 
     def compare(pairs: pa.Table, arrays: pa.Table) -> pa.Table:
         lists = arrays.column(value).combine_chunks()
         ids = arrays.column("id").to_numpy()
         order = np.argsort(ids)
         at = [order[np.searchsorted(ids, pairs.column(x).to_numpy(), sorter=order)] for x in ("a", "b")]
-        return pairs.select(["a", "b"]).filter(pa.array(keep(lists.values.to_numpy(), np.asarray(lists.offsets), *at)))
+        return pairs.select(columns).filter(pa.array(keep(lists.values.to_numpy(), np.asarray(lists.offsets), *at)))
 
-    return tiles.groupBy(*tile).cogroup(arrays.groupBy(*tile)).applyInArrow(compare, "a bigint, b bigint")
+    return tiles.groupBy(*tile).cogroup(arrays.groupBy(*tile)).applyInArrow(compare, pairs.schema)
 
 
 def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a`` and ``b``) whose full sets are alike enough.
+    """The ``pairs`` (``a`` and ``b``, with set sizes ``na`` and ``nb``) whose full sets are alike enough.
 
     Sketches tell first which pairs can be.  Of the 322 signature values a pair at
     the limit shares ``percent`` on average; the bound lies over five standard
@@ -186,13 +187,15 @@ def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent:
             found[i] = common * 100 >= (len(both) - common) * percent
         return found
 
-    def bytes_of(pairs: DataFrame, arrays: DataFrame) -> int:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        return 8 * (arrays.join(ids, "id", "left_semi").agg(F.sum(F.size(arrays.columns[1]))).first()[0] or 0)
+    def sizes(pairs: DataFrame) -> tuple[int, int]:
+        sets = pairs.select(F.inline(F.array(*(
+            F.struct(F.col(x).alias("id"), F.col(f"n{x}").alias("n")) for x in ("a", "b"))))).distinct()
+        n, total = sets.agg(F.count("*"), F.sum("n")).first()
+        return 8 * -(-values // 16) * n, 8 * (total or 0)
 
-    pairs = stored(pairs.select("a", "b"), "pairs")
-    likely = stored(_compared(pairs, sketches, bytes_of(pairs, sketches), sketches_alike), "pairs")
-    return _compared(likely, shingles, bytes_of(likely, shingles), sets_alike)
+    pairs = stored(pairs, "pairs")
+    likely = stored(_compared(pairs, sketches, sizes(pairs)[0], sketches_alike), "pairs")
+    return _compared(likely, shingles, sizes(likely)[1], sets_alike).select("a", "b")
 
 
 def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +218,7 @@ def components_of_members(members: DataFrame, sketches: DataFrame, shingles: Dat
             "bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("comp").alias("ca"), F.col("place").alias("pa"))
         pairs = (live.join(centre, "bucket").where("place > pa and comp <> ca")
                  .where(F.least("n", "na") * 100 >= F.greatest("n", "na") * percent)
-                 .select("a", F.col("id").alias("b")).distinct())
+                 .select("a", "na", F.col("id").alias("b"), F.col("n").alias("nb")).distinct())
         new = linked(pairs, sketches, shingles, percent)
         links = checkpointed(new if links is None else new.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         group = components(links)
