@@ -117,6 +117,23 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
     )
 
 
+def last_readings(
+    readings: DataFrame,
+    n: int,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    max_chunks: int = DEFAULT_MAX_CHUNKS,
+) -> DataFrame:
+    """Each sensor's last ``n`` readings, with their ``_rank`` from the last.
+
+    Each chunk of a sensor keeps its own last ``n`` rows; only those few rows
+    per chunk are gathered per sensor, never the whole sensor.
+    """
+    ch = split_hot_keys(readings, ["id"], "seq", rows_per_chunk, max_chunks)
+    tail = ch.df.withColumn("_rd", F.row_number().over(ch.window(F.col("seq").desc()))).filter(F.col("_rd") <= n)
+    w = Window.partitionBy("id").orderBy(F.col("seq").desc())
+    return tail.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).select(*readings.columns, "_rank")
+
+
 def keyed_profile(
     readings: DataFrame,
     last_n: int = 10,
@@ -126,21 +143,13 @@ def keyed_profile(
     """Per sensor: reading count, the last ``last_n`` temperatures oldest
     first, and the highest temperature (NaN highest).
 
-    Counts and maxima are partial aggregates.  For the last values, each
-    chunk of a sensor keeps its own last ``last_n`` rows; only those few rows
-    per chunk are gathered per sensor, never the whole sensor.
+    Counts and maxima are partial aggregates.
     """
     r = with_temperature(readings)
     totals = r.groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temperature")
     )
-    ch = split_hot_keys(r, ["id"], "seq", rows_per_chunk, max_chunks)
-    tail = ch.df.withColumn("_rd", F.row_number().over(ch.window(F.col("seq").desc()))).filter(
-        F.col("_rd") <= last_n
-    )
-    w = Window.partitionBy("id").orderBy(F.col("seq").desc())
-    tail = tail.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= last_n)
-    lasts = tail.groupBy("id").agg(
+    lasts = last_readings(r, last_n, rows_per_chunk, max_chunks).groupBy("id").agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("seq", "temperature"))), lambda s: s.getField("temperature")
         ).alias("last_temps")
@@ -151,6 +160,7 @@ def keyed_profile(
 __all__ = [
     "CHUNK",
     "keyed_profile",
+    "last_readings",
     "latest_per_key",
     "running_count_by_key",
     "running_count_global",

@@ -21,7 +21,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from heatwave.operators import windows
 from heatwave.operators.parse import split_parsed
-from heatwave.operators.words import tokens
 from heatwave.session import folder_exists
 from heatwave.sinks.stores import hash_fields, jdbc_upsert, line_documents, upserted_target
 from heatwave.sources.landed import MAX_FILE_AGE
@@ -82,17 +81,10 @@ def with_arrival_clock(stream: DataFrame) -> DataFrame:
 
 # -- stateful per-key jobs --------------------------------------------------------------
 
-# kind -> (processor factory, output schema, state schema, readings need a
-# temperature, uses timers)
-STATEFUL = {
-    "running_count": (lambda **_: P.running_count, P.RUNNING_COUNT_OUT, P.RUNNING_COUNT_STATE, False, False),
-    "running_max_by": (lambda **_: P.running_max_by, P.RUNNING_MAX_BY_OUT, P.RUNNING_MAX_BY_STATE, True, False),
-    "running_reduce_max": (lambda **_: P.running_reduce_max, P.RUNNING_REDUCE_OUT, P.RUNNING_REDUCE_STATE,
-                           True, False),
-    "count_window_avg": (P.count_window_avg, P.COUNT_WINDOW_OUT, P.COUNT_WINDOW_STATE, True, False),
-    "jump_alert": (P.jump_alert, P.JUMP_OUT, P.JUMP_STATE, True, False),
-    "rising_alert": (P.rising_alert, P.RISING_OUT, P.RISING_STATE, True, True),
-    "followups": (P.followups, P.FOLLOWUP_OUT, P.FOLLOWUP_STATE, False, True),
+# kind -> (processor factory, output schema, state schema)
+TIMED = {
+    "rising_alert": (P.rising_alert, P.RISING_OUT, P.RISING_STATE),
+    "followups": (P.followups, P.FOLLOWUP_OUT, P.FOLLOWUP_STATE),
 }
 
 
@@ -102,7 +94,7 @@ def stamp_arrival(stream: DataFrame) -> DataFrame:
     return stream.withColumn("arrival_s", F.unix_seconds(F.current_timestamp()))
 
 
-def keyed_state_job(
+def timer_job(
     stream: DataFrame,
     kind: str,
     output: str,
@@ -111,32 +103,26 @@ def keyed_state_job(
     trigger_interval: str = "10 seconds",
     **params,
 ) -> StreamingQuery:
-    """Start one of the per-sensor stateful jobs in ``STATEFUL`` over a
-    readings stream, writing its rows to ``output``; ``params`` go to the
-    processor (thresholds, intervals).
+    """Start one of the per-sensor jobs with timers in ``TIMED`` over a readings
+    stream, writing its rows to ``output``; ``params`` go to the processor
+    (intervals).
 
     By default the job replays: ``arrival_s`` is the clock, timers are
     event-time timeouts, and the run stops once caught up.  With ``live``
     timers follow the wall clock and the query keeps running with a
     ``trigger_interval``, so timers fire even while a key is quiet.
     """
-    factory, out_schema, state_schema, known_temperature, timers = STATEFUL[kind]
-    fn = factory(live=live, **params) if timers else factory(**params)
-    s = stream
-    if known_temperature:
-        s = s.filter(F.col("temperature").isNotNull())
+    factory, out_schema, state_schema = TIMED[kind]
+    s = stream.filter(F.col("temperature").isNotNull()) if kind == "rising_alert" else stream
     cols = ["seq", "id", "epoch_s", "temperature", "arrival_s"]
-    if timers and not live:
+    if live:
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
+    else:
         s = with_arrival_clock(s)
         cols.append("arrival_ts")
         timeout = GroupStateTimeout.EventTimeTimeout
-    elif timers:
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-    else:
-        timeout = GroupStateTimeout.NoTimeout
-    out = s.select(*cols).groupBy("id").applyInPandasWithState(fn, out_schema, state_schema, "append", timeout)
-    flagged = [f.name[: -len(P.NAN_SUFFIX)] for f in out.schema.fields if f.name.endswith(P.NAN_SUFFIX)]
-    out = P.restore_nan(out, flagged)
+    out = s.select(*cols).groupBy("id").applyInPandasWithState(
+        factory(live=live, **params), out_schema, state_schema, "append", timeout)
     if not live:
         return to_parquet(out, output, checkpoint, kind)
     return (
@@ -148,15 +134,6 @@ def keyed_state_job(
     )
 
 
-def word_count_job(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Running word count over a stream of note lines."""
-    t = tokens(lines, keep=("line_id",)).withColumn("pos", F.col("pos").cast("int"))
-    out = t.groupBy("word").applyInPandasWithState(
-        P.running_word_count, P.WORD_COUNT_OUT, P.WORD_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return to_parquet(out, output, checkpoint, "word_count")
-
-
 def select_where_sql_job(spark: SparkSession, stream: DataFrame, sql: str, view: str, output: str,
                          checkpoint: str, args: dict | None = None) -> StreamingQuery:
     """Register the stream as ``view``, run ``sql`` over it and append the
@@ -231,7 +208,7 @@ def _latest_temps(stream: DataFrame) -> DataFrame:
     return _latest(stream.filter(F.col("temperature").isNotNull()).withColumnRenamed("temperature", "temp"), "temp", ["seq"])
 
 
-def _last_written(log: DataFrame, key: str) -> DataFrame:
+def last_written(log: DataFrame, key: str) -> DataFrame:
     """The rows that the last micro-batch wrote for each key."""
     columns = [c for c in log.columns if c != "batch"]
     return log.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("_row")).select("_row.*")
@@ -247,7 +224,7 @@ def current_target(spark: SparkSession, changes_dir: str, initial_target: DataFr
     """The target after all micro-batches so far: one row per id."""
     if not folder_exists(spark, changes_dir):
         return initial_target.select("id", "temp")
-    return upserted_target(initial_target, _last_written(spark.read.parquet(changes_dir), "id"))
+    return upserted_target(initial_target, last_written(spark.read.parquet(changes_dir), "id"))
 
 
 def database_upsert_job(stream: DataFrame, url: str, table: str, checkpoint: str,
@@ -290,7 +267,7 @@ def run_files_to_hash(lines: DataFrame, output: str, checkpoint: str, write: Cal
 
 def hash_contents(spark: SparkSession, output: str) -> DataFrame:
     """The (hash, field, value) rows that the hash holds after all runs."""
-    return _last_written(spark.read.parquet(f"{output}/delivered"), "field")
+    return last_written(spark.read.parquet(f"{output}/delivered"), "field")
 
 
 def run_files_to_index(lines: DataFrame, output: str, checkpoint: str, write: Callable[[DataFrame], None] | None = None) -> None:
@@ -301,7 +278,7 @@ def run_files_to_index(lines: DataFrame, output: str, checkpoint: str, write: Ca
 
 def index_contents(spark: SparkSession, output: str) -> DataFrame:
     """The documents that the index holds after all runs."""
-    return _last_written(spark.read.parquet(f"{output}/delivered"), "doc_id")
+    return last_written(spark.read.parquet(f"{output}/delivered"), "doc_id")
 
 
 def newest_version(spark: SparkSession, folder: str, below: int) -> DataFrame | None:

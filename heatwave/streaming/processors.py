@@ -1,10 +1,9 @@
-"""Per-key state machines for streaming running aggregates, alerts and timers.
+"""Per-key state machines for streaming alerts and timers.
 
 Each processor is a function for ``groupBy(key).applyInPandasWithState``:
 it receives the key's rows of one micro-batch (possibly in several pandas
 chunks), sorts them by ``seq`` and continues from the state the checkpoint
-holds.  One output row per input row (or per firing) is emitted in append
-mode, so the streaming results equal the batch ones however the input is
+holds.  One output row per firing is emitted in append mode, so the streaming results equal the batch ones however the input is
 cut into micro-batches.
 
 Timers use the arrival clock as event time: the stream carries a watermark
@@ -16,10 +15,6 @@ own rows, so a timer fires before a later reading of its key is handled.
 Rows of one key within one micro-batch are gathered in memory to be sorted;
 the micro-batch size (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``)
 bounds that.
-
-Arrow turns a pandas NaN into null on the way back to the JVM, so a double
-output that can be NaN travels with a ``<name>_isnan`` flag and
-``pandas_bridge.restore_nan`` puts the NaN back.
 """
 
 from __future__ import annotations
@@ -31,9 +26,7 @@ import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 from heatwave.operators.common import MIN_POSITIVE_DOUBLE
-from heatwave.operators.pandas_bridge import NAN_SUFFIX, restore_nan
 
-__all__ = ["NAN_SUFFIX", "restore_nan"]
 
 def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
@@ -43,156 +36,6 @@ def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return df.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-# -- running count ------------------------------------------------------------
-
-RUNNING_COUNT_OUT = "seq long, id string, running_count long"
-RUNNING_COUNT_STATE = "n long"
-
-
-def running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    df = _gather(chunks, ["seq"])
-    if df.empty:
-        return
-    base = state.get[0] if state.exists else 0
-    n = base + np.arange(1, len(df) + 1, dtype=np.int64)
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({"seq": df["seq"].astype("int64"), "id": key[0], "running_count": n})
-
-
-# -- running max-by and running reduce ---------------------------------------------
-
-RUNNING_MAX_BY_OUT = (
-    "seq long, id string, max_seq long, max_epoch_s long, max_temperature double, max_temperature_isnan boolean"
-)
-RUNNING_MAX_BY_STATE = "t double, s long, e long"
-
-
-def running_max_by(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Held reading = the first row to reach the running maximum, NaN above
-    every number; computed with running maxima over the batch."""
-    df = _gather(chunks, ["seq"])
-    if df.empty:
-        return
-    temps = df["temperature"].to_numpy(dtype=float)
-    seqs = df["seq"].to_numpy(dtype=np.int64)
-    epochs = df["epoch_s"].to_numpy(dtype=np.int64)
-    if state.exists:
-        t0, s0, e0 = state.get
-        temps = np.concatenate([[t0], temps])
-        seqs = np.concatenate([[s0], seqs])
-        epochs = np.concatenate([[e0], epochs])
-    n = len(temps)
-    nan = np.isnan(temps)
-    # Rank NaN above every number by comparing (is NaN, value) pairs.
-    values = np.where(nan, 0.0, temps)
-    best_nan = np.maximum.accumulate(nan)
-    best_val = np.maximum.accumulate(np.where(nan, -np.inf, values))
-    prev_nan = np.concatenate([[False], best_nan[:-1]])
-    prev_val = np.concatenate([[-np.inf], best_val[:-1]])
-    higher = np.where(prev_nan, False, nan | (values > prev_val))
-    higher[0] = True
-    held = np.maximum.accumulate(np.where(higher, np.arange(n), 0))
-    start = 1 if state.exists else 0
-    h = held[start:]
-    out_t = temps[h]
-    state.update((float(temps[held[-1]]), int(seqs[held[-1]]), int(epochs[held[-1]])))
-    yield pd.DataFrame({
-        "seq": seqs[start:], "id": key[0],
-        "max_seq": seqs[h], "max_epoch_s": epochs[h], "max_temperature": out_t,
-        "max_temperature_isnan": np.isnan(out_t),
-    })
-
-
-RUNNING_REDUCE_OUT = "seq long, id string, epoch_s long, max_temperature double, max_temperature_isnan boolean"
-RUNNING_REDUCE_STATE = "t double"
-
-
-def running_reduce_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    df = _gather(chunks, ["seq"])
-    if df.empty:
-        return
-    temps = df["temperature"].to_numpy(dtype=float)
-    if state.exists:
-        temps = np.concatenate([[state.get[0]], temps])
-    # np.maximum propagates NaN, which is the "NaN is highest and sticky" rule.
-    run = np.maximum.accumulate(temps)
-    if state.exists:
-        run = run[1:]
-    state.update((float(run[-1]),))
-    yield pd.DataFrame({
-        "seq": df["seq"].astype("int64"), "id": key[0],
-        "epoch_s": df["epoch_s"].astype("int64"), "max_temperature": run,
-        "max_temperature_isnan": np.isnan(run),
-    })
-
-
-# -- count window -----------------------------------------------------------------
-
-COUNT_WINDOW_OUT = "seq long, id string, avg_temp double, avg_temp_isnan boolean"
-COUNT_WINDOW_STATE = "n long, tail array<double>"
-
-
-def count_window_avg(size: int = 10, slide: int = 2):
-    """Processor emitting, on every ``slide``-th reading of a key, the mean of
-    its last ``size`` readings; the state keeps the count and the last
-    ``size - 1`` temperatures."""
-
-    def process(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        df = _gather(chunks, ["seq"])
-        if df.empty:
-            return
-        n0, tail = (state.get[0], list(state.get[1])) if state.exists else (0, [])
-        temps = tail + df["temperature"].astype(float).tolist()
-        start = len(tail)
-        seqs, avgs = [], []
-        for i in range(start, len(temps)):
-            n = n0 + (i - start) + 1
-            if n % slide == 0:
-                window = temps[max(0, i - size + 1): i + 1]
-                total = 0.0
-                for v in window:
-                    total += v
-                seqs.append(int(df["seq"].iloc[i - start]))
-                avgs.append(total / len(window))
-        state.update((n0 + len(df), temps[-(size - 1):] if size > 1 else []))
-        if seqs:
-            yield pd.DataFrame({"seq": seqs, "id": key[0], "avg_temp": avgs, "avg_temp_isnan": np.isnan(avgs)})
-
-    return process
-
-
-# -- jump alert -----------------------------------------------------------------------
-
-JUMP_OUT = (
-    "seq long, id string, prev_temp double, temperature double, prev_temp_isnan boolean, temperature_isnan boolean"
-)
-JUMP_STATE = "prev double"
-
-
-def jump_alert(threshold: float = 10.0):
-    def process(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        df = _gather(chunks, ["seq"])
-        if df.empty:
-            return
-        temps = df["temperature"].to_numpy(dtype=float)
-        prev = np.concatenate([[state.get[0] if state.exists else np.nan], temps[:-1]])
-        has_prev = np.ones(len(df), dtype=bool)
-        if not state.exists:
-            has_prev[0] = False
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(temps - prev)
-            hit = has_prev & ~np.isnan(diff) & (diff >= threshold)
-        state.update((float(temps[-1]),))
-        if hit.any():
-            yield pd.DataFrame({
-                "seq": df["seq"].to_numpy()[hit].astype(np.int64), "id": key[0],
-                "prev_temp": prev[hit], "temperature": temps[hit],
-                "prev_temp_isnan": np.isnan(prev[hit]), "temperature_isnan": np.isnan(temps[hit]),
-            })
-
-    return process
-
-
 # -- rising alert ------------------------------------------------------------------------
 
 RISING_OUT = "id string, fire_s long"
@@ -292,22 +135,3 @@ def followups(delay_s: int = 1, live: bool = False):
             yield pd.DataFrame({"id": key[0], "fire_s": [d for d, _ in out], "readings": [c for _, c in out]})
 
     return process
-
-
-# -- running word count ------------------------------------------------------------------------
-
-WORD_COUNT_OUT = "line_id long, pos int, word string, running_count long"
-WORD_COUNT_STATE = "n long"
-
-
-def running_word_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    df = _gather(chunks, ["line_id", "pos"])
-    if df.empty:
-        return
-    base = state.get[0] if state.exists else 0
-    n = base + np.arange(1, len(df) + 1, dtype=np.int64)
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({
-        "line_id": df["line_id"].astype("int64"), "pos": df["pos"].astype("int32"),
-        "word": key[0], "running_count": n,
-    })

@@ -12,6 +12,7 @@ from heatwave.plans import lines as line_plans
 from heatwave.sinks.stores import latest_temps, upserted_target
 from heatwave.sources.tables import reading_lines, sensor_readings, sensor_temp, text_lines
 from heatwave.streaming import jobs
+from heatwave.streaming import running as stream_running
 from tests.oracle import rows_of_spark
 
 
@@ -25,36 +26,78 @@ def land(df, folder, order, cuts):
         yield i
 
 
-BATCH = {
-    "running_count": lambda r: running.running_count_by_key(r.select("seq", "id")),
-    "running_max_by": running.running_max_by,
-    "running_reduce_max": running.running_reduce_max,
-    "count_window_avg": windows.count_window_avg,
-    "jump_alert": alerts.jump_alert,
-    "rising_alert": alerts.rising_alert,
-    "followups": alerts.keyed_timer_followups,
+RUNNING = {
+    "count": (stream_running.count_readings, lambda r: running.running_count_by_key(r.select("seq", "id"))),
+    "max_by": (stream_running.highest_readings, running.running_max_by),
+    "reduce_max": (stream_running.highest_temperatures, running.running_reduce_max),
+    "count_window_avg": (stream_running.window_averages(), windows.count_window_avg),
+    "count_window_of_4": (stream_running.window_averages(4, 3), lambda r: windows.count_window_avg(r, 4, 3)),
+    "jumps": (stream_running.jumps(), alerts.jump_alert),
 }
 
 
-@pytest.mark.parametrize("kind", sorted(BATCH))
+@pytest.mark.parametrize("kind", sorted(RUNNING))
 @pytest.mark.parametrize("cuts", [1, 3])
-def test_keyed_state_job_equals_batch(spark, sf001, tmp_path, kind, cuts):
+def test_running_job_equals_batch(spark, sf001, tmp_path, kind, cuts):
     src = sensor_readings(spark, sf001)
     work = str(tmp_path)
+    step, whole = RUNNING[kind]
     for _ in land(src, f"{work}/in", "seq", cuts):
-        q = jobs.keyed_state_job(jobs.readings_stream(spark, f"{work}/in/*"), kind, f"{work}/out", f"{work}/chk")
+        jobs.run_until_caught_up(stream_running.running_job(
+            jobs.readings_stream(spark, f"{work}/in/*"), step, f"{work}/out", f"{work}/chk"))
+    got = stream_running.rows_so_far(spark, f"{work}/out")
+    assert rows_of_spark(got) == rows_of_spark(whole(src).select(*got.columns))
+
+
+@pytest.mark.parametrize("cuts", [1, 4])
+def test_profiles_equal_batch(spark, sf001, tmp_path, cuts):
+    src = sensor_readings(spark, sf001)
+    work = str(tmp_path)
+    for _ in land(src, f"{work}/in", "seq", cuts):
+        jobs.run_until_caught_up(stream_running.running_job(
+            jobs.readings_stream(spark, f"{work}/in/*"), stream_running.profiles, f"{work}/out", f"{work}/chk"))
+    got = stream_running.last_rows(spark, f"{work}/out")
+    assert rows_of_spark(got) == rows_of_spark(running.keyed_profile(src).select(*got.columns))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    schema = "seq bigint, id string, epoch_s bigint, temperature double, arrival_s bigint"
+    work = str(tmp_path)
+    parts = [[(0, "a", 0, 1.0, 0), (1, "a", 1, float("nan"), 1)], [(2, "b", 2, None, 2), (3, "a", 3, 5.0, 3)]]
+    for k, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).write.parquet(f"{work}/in/part-{k}")
+        jobs.run_until_caught_up(stream_running.running_job(
+            jobs.readings_stream(spark, f"{work}/in/*"), stream_running.count_readings, f"{work}/out", f"{work}/chk"))
+    (tmp_path / "chk" / "progress" / "commits" / "1").unlink()
+    (tmp_path / "chk" / "progress" / "commits" / ".1.crc").unlink(missing_ok=True)
+    jobs.run_until_caught_up(stream_running.running_job(
+        jobs.readings_stream(spark, f"{work}/in/*"), stream_running.count_readings, f"{work}/out", f"{work}/chk"))
+    got = stream_running.rows_so_far(spark, f"{work}/out").orderBy("seq").collect()
+    assert [tuple(r) for r in got] == [(0, "a", 1), (1, "a", 2), (2, "b", 1), (3, "a", 3)]
+
+
+TIMED = {"rising_alert": alerts.rising_alert, "followups": alerts.keyed_timer_followups}
+
+
+@pytest.mark.parametrize("kind", sorted(TIMED))
+@pytest.mark.parametrize("cuts", [1, 3])
+def test_timer_job_equals_batch(spark, sf001, tmp_path, kind, cuts):
+    src = sensor_readings(spark, sf001)
+    work = str(tmp_path)
+    for _ in land(src, f"{work}/in", "seq", cuts):
+        q = jobs.timer_job(jobs.readings_stream(spark, f"{work}/in/*"), kind, f"{work}/out", f"{work}/chk")
         jobs.run_until_caught_up(q)
     got = spark.read.parquet(f"{work}/out")
-    assert rows_of_spark(got) == rows_of_spark(BATCH[kind](src).select(*got.columns))
+    assert rows_of_spark(got) == rows_of_spark(TIMED[kind](src).select(*got.columns))
 
 
-def test_word_count_job(spark, sf001, tmp_path):
+def test_running_word_counts(spark, sf001, tmp_path):
     src = text_lines(spark, sf001)
     work = str(tmp_path)
     for _ in land(src, f"{work}/in", "line_id", 3):
         stream = jobs.parquet_stream(spark, f"{work}/in/*", jobs.TEXT_LINES_SCHEMA)
-        jobs.run_until_caught_up(jobs.word_count_job(stream, f"{work}/out", f"{work}/chk"))
-    got = spark.read.parquet(f"{work}/out")
+        jobs.run_until_caught_up(stream_running.running_job(stream, stream_running.count_words, f"{work}/out", f"{work}/chk"))
+    got = stream_running.rows_so_far(spark, f"{work}/out")
     assert rows_of_spark(got) == rows_of_spark(words.running_word_count(src).select(*got.columns))
 
 
@@ -110,7 +153,8 @@ def test_restart_without_new_input_adds_nothing(spark, sf001, tmp_path):
     for _ in land(src, f"{w}/in", "seq", 2):
         pass
     for _ in range(2):
-        q = jobs.keyed_state_job(jobs.readings_stream(spark, f"{w}/in/*"), "running_count", f"{w}/out", f"{w}/chk")
+        q = stream_running.running_job(
+            jobs.readings_stream(spark, f"{w}/in/*"), stream_running.count_readings, f"{w}/out", f"{w}/chk")
         jobs.run_until_caught_up(q)
     assert spark.read.parquet(f"{w}/out").count() == src.count()
 
@@ -145,7 +189,7 @@ def test_live_rising_alert_fires_on_the_wall_clock(spark, tmp_path):
     stream = jobs.stamp_arrival(
         jobs.parquet_stream(spark, f"{w}/in/*", "seq long, id string, epoch_s long, temperature double"))
     started = int(time.time())
-    q = jobs.keyed_state_job(stream, "rising_alert", f"{w}/out", f"{w}/chk", live=True,
+    q = jobs.timer_job(stream, "rising_alert", f"{w}/out", f"{w}/chk", live=True,
                              trigger_interval="500 milliseconds", interval_s=2)
     try:
         rows = []
@@ -172,9 +216,9 @@ def test_timers_keep_readings_of_a_second_cut_in_two(spark, tmp_path, kind):
     for part, (low, high) in enumerate([(0, 332), (332, 361), (361, 10_000)]):
         src.filter((F.col("seq") >= low) & (F.col("seq") < high)).write.parquet(f"{w}/in/part-{part}")
         jobs.run_until_caught_up(
-            jobs.keyed_state_job(jobs.readings_stream(spark, f"{w}/in/*"), kind, f"{w}/out", f"{w}/chk"))
+            jobs.timer_job(jobs.readings_stream(spark, f"{w}/in/*"), kind, f"{w}/out", f"{w}/chk"))
     got = spark.read.parquet(f"{w}/out")
-    assert rows_of_spark(got) == rows_of_spark(BATCH[kind](src).select(*got.columns))
+    assert rows_of_spark(got) == rows_of_spark(TIMED[kind](src).select(*got.columns))
 
 
 def test_ingest_keeps_late_files_and_takes_listed_copies_once(spark, tmp_path):
