@@ -27,7 +27,7 @@ WINDOW_S, DELAY_S, LATENESS_S = 5, 2, 60
 ORDER = ["arrival", "partition", "offset"]
 
 
-def _arrived(records: DataFrame, marks: DataFrame) -> DataFrame:
+def with_arrival(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Records with their ``arrival``; ``marks`` has how far each partition had come."""
     chunked = split_hot_keys(records, ["partition"], "offset")
     rows = carry(chunked, {"_before": (F.max("timestamp"), "max")}).join(
@@ -67,7 +67,7 @@ def topic_windows_job(records: DataFrame, topic: str, partitions: list[int], out
 
     def run(batch: DataFrame, batch_id: int) -> None:
         before, waiting = _state(spark, output, batch_id)
-        arrived = _arrived(batch.filter(F.col("topic") == topic), before).withColumn("value", utf8_text("value"))
+        arrived = with_arrival(batch.filter(F.col("topic") == topic), before).withColumn("value", utf8_text("value"))
         arrived = arrived.withColumns(reading_fields("value"))
         write_batch(arrived.select("topic", *ORDER, "value", "id", "epoch_s", "temperature", "_ok"), f"{output}/arrived", batch_id)
         arrived = spark.read.parquet(f"{output}/arrived/batch={batch_id}")

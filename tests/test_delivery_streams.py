@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 from functools import partial
 
 import pandas as pd
@@ -20,6 +21,7 @@ from heatwave.sources.kafka import text_readings
 from heatwave.sources.landed import LINES_SCHEMA, read_landed
 from heatwave.sources.tables import reading_lines, sensor_readings, topic_records
 from heatwave.streaming import jobs
+from heatwave.streaming.topic_target import target_table, topic_changes_job
 from heatwave.streaming.topic_windows import late_readings, topic_windows_job, window_minima
 from heatwave.streaming.user_logic import SilenceAlert, user_keyed_job
 from tests.clients import FileHash, received
@@ -116,6 +118,39 @@ def test_topic_windows(spark, sf001, tmp_path, cut):
     assert unparsed + text_readings(topic, ("sensor",)).count() == topic.count()
 
 
+@pytest.mark.parametrize("turns", [[[0, 1]], [[0], [1]], [[1], [0]]])
+def test_keyed_topic_to_target(spark, tmp_path, turns):
+    """Whichever partition is read first, the last arrival of a sensor decides."""
+    at = lambda second: datetime(2024, 5, 1, 12, 0, second)
+    records = [
+        (0, 0, b"a", b"x,1,10.5", at(1)), (0, 1, b"b", None, at(9)),
+        # Stamped before its predecessor, it still arrives at second 9, after the other partition's "a".
+        (0, 2, b"a", b"x,1,NaN", at(2)),
+        (0, 3, None, b"x,1,1.0", at(9)), (0, 4, b"c", b"no reading", at(9)), (0, 5, b"d", None, at(9)),
+        (1, 0, b"a", b"x,1,20.5", at(5)), (1, 1, b"b", b"x,1,30.5", at(8)), (1, 2, b"d", b"x,1,40.5", at(10)),
+        (1, 3, b"e", None, at(10)), (1, 4, b"A", b"x,1,50.5", at(10)),
+    ]
+    schema = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    topic = spark.createDataFrame(records, schema).withColumn("topic", F.lit("keyed"))
+    initial = spark.createDataFrame([("b", 1.0), ("c", None), ("e", 2.0), ("f", 3.0)], "id string, temp double")
+    work = str(tmp_path)
+
+    def run() -> dict[str, str]:
+        stream = jobs.parquet_stream(spark, f"{work}/in/*", schema + ", topic string")
+        jobs.run_until_caught_up(topic_changes_job(stream, "keyed", f"{work}/out", f"{work}/chk"))
+        return {r.id: str(r.temp) for r in target_table(spark, f"{work}/out", initial).collect()}
+
+    for k, partitions in enumerate(turns):
+        topic.filter(F.col("partition").isin(partitions)).write.parquet(f"{work}/in/{k}")
+        got = run()
+    want = {"a": "nan", "c": "None", "d": "40.5", "f": "3.0", "A": "50.5"}
+    assert got == want
+    forget_last_commit(f"{work}/chk")
+    assert run() == want
+    unusable = spark.read.parquet(f"{work}/out/unusable").collect()
+    assert sorted((r.topic, r.partition, r.offset) for r in unusable) == [("keyed", 0, 3), ("keyed", 0, 4)]
+
+
 @pytest.mark.parametrize("cuts", [1, 4])
 def test_silence_alerts(spark, sf001, tmp_path, cuts):
     work = str(tmp_path)
