@@ -26,7 +26,7 @@ from heatwave.llm.text import gram_hashes, map_text, mixed, word_hashes
 from heatwave.session import checkpointed, short_lived_shuffles, stored
 
 BANDS, ROWS = 46, 7
-GROWTH = 16
+GROWTH = 4
 # Shingles that are hashed at a time.
 _BLOCK = 4096
 #: Bytes of arrays on each side of a tile of pairs.
