@@ -23,9 +23,8 @@ from heatwave.llm.text import text_slices
 from heatwave.llm.tokens import encoded, gathered
 
 SHARD = ("part int, token_start bigint, n_tokens bigint, doc_ids array<bigint>, symbols binary, "
-         "doc_symbols binary, left binary, right binary, first_rule int, end_id int")
+         "doc_symbols binary, left binary, right binary, lengths binary, first_rule int, end_id int")
 SHARD_TOKENS = 2_000_000
-ROUNDS = 10
 
 
 def _replaceable(chosen: np.ndarray) -> np.ndarray:
@@ -38,24 +37,23 @@ def _replaceable(chosen: np.ndarray) -> np.ndarray:
     return at[(at - run) % 2 == 0]
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS,
-             least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, ends: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols, the two sides of each rule, and the first rule's symbol.
 
     The last id of each document, before the offsets ``ends``, becomes a stop
-    symbol of its own, one below the first rule.  Each round counts all neighbouring pairs and replaces those that occur at
-    least ``least`` times and more than a two-thousandth as often as the whole
-    input is long, or the ``least`` bound alone in the last rounds.
+    symbol of its own, one below the first rule.  Each round counts all
+    neighbouring pairs and replaces the frequent ones.  The bound starts at a
+    two-thousandth of the input's length and halves with each round down to
+    ``least``; rounds end when no pair occurs so often.
     """
     symbols = ids.astype(np.int64)
     first = int(symbols.max(initial=0)) + 2
     symbols[ends - 1] = first - 1
     closed = np.arange(first) == first - 1
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for number in range(rounds):
-        if len(symbols) < 2:
-            break
-        bound = max(least, len(symbols) >> (11 + number))
+    bound = len(symbols) >> 10
+    while len(symbols) > 1:
+        bound = max(least, bound >> 1)
         a, b = symbols[:-1], symbols[1:]
         bucket = ((a * 0x9E3779B1 + b * 0x85EBCA6B) >> 7) & 0xFFFFF
         often = (np.bincount(bucket, minlength=1 << 20) >= bound)[bucket] & ~closed[a]
@@ -137,7 +135,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         stops = np.flatnonzero(closed[symbols]) + 1
         columns = [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([len(tokens)], pa.int64()),
                    pa.array([pa.concat_arrays(doc_ids).to_pylist()], pa.list_(pa.int64()))]
-        columns += [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (symbols, stops, left, right)]
+        columns += [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (
+            symbols, stops, left, right, expansion_lengths(left, right, first))]
         columns += [pa.array([first], pa.int32()), pa.array([end_id], pa.int32())]
         return pa.record_batch(columns, [c.split()[0] for c in SHARD.split(", ")])
 
@@ -149,8 +148,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 def _documents(shard: dict, wanted: set | None = None) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Each document of a shard: its id, its first token in the shard and its
     token ids.  With ``wanted``, only those documents are expanded."""
-    symbols, stops, left, right = (np.frombuffer(shard[k], np.int32).astype(np.int64)
-                                   for k in ("symbols", "doc_symbols", "left", "right"))
+    symbols, stops, left, right, rule_lengths = (
+        np.frombuffer(shard[k], np.int32).astype(np.int64) for k in ("symbols", "doc_symbols", "left", "right", "lengths"))
     first, end_id = shard["first_rule"], shard["end_id"]
     if wanted is None:
         ids = expand(symbols, left, right, first)
@@ -160,7 +159,7 @@ def _documents(shard: dict, wanted: set | None = None) -> Iterator[tuple[int | N
         for doc_id, begin, end in zip(shard["doc_ids"], begins, begins[1:]):
             yield doc_id, begin, ids[begin:end]
         return
-    lengths = np.concatenate([np.ones(first, np.int64), expansion_lengths(left, right, first)])
+    lengths = np.concatenate([np.ones(first, np.int64), rule_lengths])
     tokens = np.concatenate([[0], np.cumsum(lengths[symbols])])
     begins = [0, *stops.tolist()]
     for doc_id, begin, end in zip(shard["doc_ids"], begins, begins[1:]):

@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 MAX_WORDS = 1_000_000
 _WHITE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 UNEVEN_SPACE = f" {_WHITE}|{_WHITE} |^ | $"
+#: Letters that stay letters in every normal form, and marks that are tokens of their own after them.
+LETTERS = frozenset("".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)])))
+MARKS = frozenset(".,;:!?")
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -67,16 +70,32 @@ class WordEncoder:
         self.ends = np.concatenate([self.ends, end + np.cumsum(lengths)])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at a time with a special token between them.
-        Words that could hold part of that token go one by one."""
+        """Encode new words.  A mark that ends a word is a token of its own, so
+        such a word takes its ids from the word without it."""
+        ended = [w for w in words if w[-1:] in MARKS and w[-2:-1] in LETTERS]
+        stems, marks = [w[:-1] for w in ended], [w[-1] for w in ended]
+        alone = dict.fromkeys(words)
+        for word in ended:
+            del alone[word]
+        alone.update(dict.fromkeys(stems + marks))
+        self._encode_words([w for w in alone if w not in self.known])
+        if ended:
+            place = np.fromiter((self.known[w] for pair in zip(stems, marks) for w in pair), np.int64, 2 * len(ended))
+            lengths = np.diff(self.ends)[place]
+            self._add(ended, gathered(self.pool, self.ends[place], lengths), lengths.reshape(-1, 2).sum(axis=1))
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words in small groups with a special token between them.
+        Words that could hold part of that token stand alone."""
         joined = [bool(self.mark) and self.mark[0] not in w for w in words]
         plain = [w for w, j in zip(words, joined) if j]
-        for i in range(0, len(plain), 1000):
-            group = plain[i:i + 1000]
-            ids = np.array(self.tokenizer.encode(self.mark.join(group), add_special_tokens=False).ids
-                           + [self.mark_id], np.int32)
+        for i in range(0, len(plain), 25_000):
+            part = plain[i:i + 25_000]
+            groups = [self.mark.join(part[k:k + 25]) for k in range(0, len(part), 25)]
+            found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+            ids = np.array([i for group in found for i in (*group.ids, self.mark_id)], np.int32)
             marks = np.flatnonzero(ids == self.mark_id)
-            self._add(group, ids[ids != self.mark_id], np.diff(marks, prepend=-1) - 1)
+            self._add(part, ids[ids != self.mark_id], np.diff(marks, prepend=-1) - 1)
         for word, j in zip(words, joined):
             if not j:
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
@@ -101,7 +120,7 @@ class WordEncoder:
         parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         at = np.asarray(parts.offsets)
         coded = parts.flatten().dictionary_encode()
-        place = self._places([" " + w for w in coded.dictionary.to_pylist()])[np.asarray(coded.indices)]
+        place = self._places([" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False).tolist()])[np.asarray(coded.indices)]
         first = at[:-1]
         opening = parts.flatten().take(pa.array(first)).to_pylist()
         for i in np.flatnonzero(whole):

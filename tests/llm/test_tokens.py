@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,22 @@ def folder():
     return os.environ["TOKENIZER_DIR"]
 
 
-def whole(path, text, end_id):
+@cache
+def tokenizer(path):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [end_id]
+    return Tokenizer.from_file(path)
+
+
+def whole(path, text, end_id):
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_encoder_equals_whole_texts(folder, name):
     path = tokens.tokenizer_path(name, folder)
     rng = random.Random(4)
-    texts = TEXTS + ["".join(rng.choices(["a", "B", " ", "  ", "\n", "'s", "ß", "1", "!", "<", "\u00a0"], k=12)) for _ in range(60)]
+    texts = TEXTS + ["".join(rng.choices(["a", "B", " ", "  ", "\n", "'s", "ß", "1", "!", "<", "\u00a0", ", ", ". ", "\u0307"], k=12)) for _ in range(300)]
     ids, at = tokens.WordEncoder(path, max_words=5).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole(path, t, 0)[:-1] for t in texts]
 
@@ -50,6 +56,13 @@ def test_grammar_round_trip():
     assert all(len(grammar.expand(np.array([first + k]), left, right, first)) == n for k, n in enumerate(lengths))
 
 
+def test_grammar_gives_each_copy_one_symbol():
+    text = np.append(np.random.default_rng(5).integers(0, 40_000, 1999), 2)
+    ids = np.tile(text, 300).astype(np.int32)
+    symbols, left, right, first = grammar.compress(ids, np.arange(1, 301) * 2000)
+    assert len(symbols) == 300 and set(grammar.expansion_lengths(left, right, first)[symbols - first]) == {2000}
+
+
 def test_token_files(spark, folder, tmp_path):
     path = tokens.tokenizer_path("byte_bpe_50k.json", folder)
     docs = [(i * 7 % 31, t) for i, t in enumerate(TEXTS * 2)]
