@@ -5,8 +5,8 @@ ids) is its token.  Over the pages of one host, tokens with the same occurrence
 vector form an equivalence class.  Frequent classes whose tokens stand once in
 a page nest into the site's template.  The text lies in the template's slots:
 the deepest slot that holds most of it is the article's core, the slots around
-it that add more of the article belong to it, and slots that say the same on
-every page belong to the template.  Menus, forms, adverts and the like
+it that add more of the article belong to it, and slots outside it that say the
+same on every page belong to the template.  Menus, forms, adverts and the like
 are told by their tags and names.
 """
 
@@ -26,7 +26,7 @@ from heatwave.session import checkpointed, new_work_dir
 
 #: Elements whose content is never part of an article.
 LEFT_OUT = frozenset(
-    "aside audio button canvas dialog fieldset footer form head iframe input menu nav noscript object select svg"
+    "aside audio button canvas dialog fieldset footer head iframe input menu nav noscript object select svg"
     " template textarea video".split())
 #: Elements whose content is not markup.
 RAW = "script|style|textarea|title|noscript|iframe|xmp"
@@ -39,6 +39,10 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 #: Elements that hold the article, whatever their names say.
 HOLDERS = frozenset("html body main article".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Regions whose header belongs to the article.
+ARTICLE = re.compile(r"/(?:article|main)\b|[. ](?:article|content|entry|main|post|story)(?=[ /]|$)", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Words in classes, ids and roles that mark what surrounds an article.
 SURROUNDINGS = re.compile(
@@ -58,17 +62,19 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
 
     A name that marks surroundings does not count for a region with most of the
     page's text, unless the page's title is elsewhere: it then names a layout.
+    The same holds for a form.  Such a name on an element within a line counts
+    only if the block has no other text.
     """
     blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
     titled: set[int] = set()
     regions: Counter = Counter()
     stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     inline: list[tuple[str, bool]] = []
-    held: list[str] = []
+    held: list[tuple[str, bool]] = []
 
     def close() -> None:
-        text = " ".join(unescape("".join(held)).split())
-        if text:
+        text = " ".join(unescape("".join(text for text, _ in held)).split())
+        if text and any(shown and not text.isspace() for text, shown in held):
             tag, path, hidden, named = stack[-1]
             blocks.append((path, text, hidden, named))
             if tag == "h1" and not hidden:
@@ -76,8 +82,8 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
         held.clear()
 
     def keep(text: str) -> None:
-        if not any(hidden for _, hidden in inline):
-            held.append(text)
+        if text:
+            held.append((text, not any(hidden for _, hidden in inline)))
 
     at = 0
     for token in _TOKEN.finditer(html):
@@ -86,6 +92,9 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
         end, tag, rest = token.group(2), (token.group(3) or "").lower(), token.group(4) or ""
         if not tag:
             continue
+        if stack[-1][0] == "head" and not end and tag not in IN_HEAD:
+            close()
+            stack.pop()
         names = " ".join(b or c or d for _, b, c, d in _NAMES.findall(rest)) if "=" in rest else ""
         if tag in INLINE:
             if tag in ("br", "td", "th"):
@@ -109,8 +118,8 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str, bool]], Counter]:
             stack.pop()
         _, above, hidden, named = stack[-1]
         path = f"{above}/{tag}" + (f".{names}" if names else "")
-        hidden = hidden or tag in LEFT_OUT or (tag == "header" and not re.search(r"/(?:article|main)\b", above))
-        if names and tag not in HOLDERS and SURROUNDINGS.search(names):
+        hidden = hidden or tag in LEFT_OUT or (tag == "header" and not ARTICLE.search(above))
+        if tag == "form" or (names and tag not in HOLDERS and SURROUNDINGS.search(names)):
             named = (*named, token.end())
         regions[path] += 1
         if tag not in EMPTY:
@@ -188,10 +197,10 @@ def site_templates(pages: DataFrame, frequent: float = 0.5, most: float = 0.7) -
 
 def main_text(html: str, main: str | None, fixed: frozenset[str] | set[str]) -> str:
     """The article's blocks, one to a line.  A page without the region ``main``
-    gives all blocks that do not surround an article."""
+    gives all blocks that neither surround an article nor are ``fixed``."""
     blocks = [b for b in page_blocks(html)[0] if not b[2]]
     inside = [b for b in blocks if main and (b[0] == main or b[0].startswith(main + "/"))]
-    return "\n".join(text for path, text, _ in inside or blocks if path not in fixed)
+    return "\n".join(text for _, text, _ in inside or [b for b in blocks if b[0] not in fixed])
 
 
 def extracted(pages: DataFrame) -> DataFrame:

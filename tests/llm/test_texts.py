@@ -224,3 +224,25 @@ def test_layout_names_hide_no_article(body, box, end):
 def test_long_comments_are_no_article():
     page = f"<body><h1>Title</h1><p>Short text</p><div class=comments><p>{'Nice! ' * 40}</p></div></body>"
     assert html.main_text(page, None, set()) == "Title\nShort text"
+
+
+LONG = "text " * 39 + "text"
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<html><head><title>Site</title><meta charset=utf-8><body><h1>Title</h1><p>{LONG}</p></body></html>", f"Title\n{LONG}"),
+    (f"<body><form><h1>Title</h1><p>{LONG}</p><input name=state></form></body>", f"Title\n{LONG}"),
+    (f"<body><h1>Title</h1><p>{LONG}</p><form><p>Your name</p></form></body>", f"Title\n{LONG}"),
+    ('<body><p>We <span class="share">share</span> it, see <a class="related">this</a>.</p><p><a class="share">Share</a></p></body>',
+     "We share it, see this."),
+    (f"<body><header>Site</header><div id=content><header><h1>Title</h1></header><p>{LONG}</p></div></body>", f"Title\n{LONG}"),
+])
+def test_unusual_markup_loses_no_text(page, text):
+    assert html.main_text(page, None, set()) == text
+
+
+def test_equal_bylines_stay(spark):
+    page = "<body><nav>Menu</nav><article><h1>Title {n}</h1><div class=by>By Ann Lee</div><p>{text}</p></article><div class=end>Imprint</div></body>"
+    rows = [(n, "h", "u", page.format(n=n, text=f"text {n} " * 30)) for n in range(12)]
+    found = html.extracted(spark.createDataFrame(rows, "page_id bigint, host string, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {n: f"Title {n}\nBy Ann Lee\n" + f"text {n} " * 29 + f"text {n}" for n in range(12)}
