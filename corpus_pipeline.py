@@ -49,7 +49,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no language that the others teach: null texts,
-    texts without a letter, and texts that fit several languages alike."""
+    texts without a letter, and texts that fit several languages alike.  If no
+    document names its language, none can be judged and all stay."""
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     return without(docs, jobs.identify_languages(by_key(docs)).where("ambiguous"))
 
 
