@@ -36,3 +36,9 @@ def test_rows_are_rejected_whatever_their_id(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     found = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
     assert found == sorted([*kept, (499, copy + " end"), unnamed, again], key=str)
+
+
+def test_without_known_languages_all_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, 1), (2, None, None, 2)], "doc_id bigint, text string, lang string, row_key bigint")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()) == [1, 2]
+    assert corpus_pipeline.drop_unknown_languages(spark, docs.limit(0), "").count() == 0
