@@ -18,7 +18,9 @@ task.  Here a hot key is cut into chunks of consecutive arrival order:
    last row.
 3. Callers then compute the window per ``(key, _chunk)`` and combine it with
    the carried value.  The only shuffle of the full data is the one for
-   that window, and it is balanced.
+   that window, and it is balanced.  ``Chunked.spread`` deals it to as many
+   tasks as the number of rows asks for, so a task's memory stays the same
+   however large the input is.
 
 Cold keys land in chunk 0 with no carry, so for data without hot keys the
 plan is just the plain window.
@@ -42,9 +44,11 @@ CHUNK = "_chunk"
 HOT = "_hot"
 
 # Rows per chunk of a hot key.  Chunks are window partitions, so this is
-# the most rows one task holds for one key; a few million rows sort and
-# spill comfortably within an executor.
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# the most rows one task holds for one key.  A task sorts its rows once or
+# twice and keeps them for each window, at up to 300 bytes a row.
+DEFAULT_ROWS_PER_CHUNK = 250_000
+# Rows that a task gets on average, once the input is large.
+ROWS_PER_TASK = 250_000
 # Upper bound on the number of chunks (and so on the broadcast tables).
 DEFAULT_MAX_CHUNKS = 100_000
 
@@ -57,6 +61,16 @@ class Chunked:
     keys: tuple[str, ...]
     order: str
     has_hot: bool
+    rows: int = 0
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """``df`` with the rows of each key and chunk together, in tasks of
+        about ``ROWS_PER_TASK`` rows.  Input that gives each core no more than
+        that is left to adaptive execution."""
+        tasks = math.ceil(self.rows / ROWS_PER_TASK)
+        if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+            return df
+        return df.repartition(tasks, *self.keys, CHUNK)
 
     def window(self, *order_cols: str | Column) -> Window:
         """Window per key and chunk, ordered by ``order_cols`` (default: the
@@ -121,13 +135,13 @@ def split_hot_keys(
         biggest = max(biggest, target + 1)
     if not biggest or biggest <= target:
         return Chunked(df.withColumns({CHUNK: F.lit(0).cast("bigint"), HOT: F.lit(False)}),
-                       keys, order, False)
+                       keys, order, False, total)
 
     if not keys:
         nb = max(math.ceil(total / target), _parallel_chunks(df, total))
         width = (hi - lo + 1) / nb
         chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
-        return Chunked(df.withColumns({CHUNK: chunk, HOT: F.lit(True)}), keys, order, True)
+        return Chunked(df.withColumns({CHUNK: chunk, HOT: F.lit(True)}), keys, order, True, total)
 
     # At most total / target <= max_chunks keys can exceed target rows.
     hot = stats.filter(F.col("_n") > target).select(
@@ -140,7 +154,7 @@ def split_hot_keys(
         .withColumn(HOT, F.col("_nb").isNotNull())
         .drop("_lo", "_hi", "_nb")
     )
-    return Chunked(out, keys, order, True)
+    return Chunked(out, keys, order, True, total)
 
 
 # Below this many rows an ordered pass over the whole input runs in one task.
@@ -172,7 +186,7 @@ def carry(
     """
     df = chunked.df
     if not chunked.has_hot:
-        return df.withColumns({name: F.lit(None).cast(_agg_type(df, agg)) for name, (agg, _) in aggs.items()})
+        return chunked.spread(df).withColumns({name: F.lit(None).cast(_agg_type(df, agg)) for name, (agg, _) in aggs.items()})
     keys = list(chunked.keys)
     per_chunk = df.filter(F.col(HOT)).groupBy(*keys, CHUNK).agg(
         *[agg.alias(name) for name, (agg, _) in aggs.items()]
@@ -184,7 +198,7 @@ def carry(
     )
     # The chunk table has at most one row per chunk of a hot key, which
     # split_hot_keys bounds, so it is broadcast.
-    return df.join(F.broadcast(carried), keys + [CHUNK], "left")
+    return chunked.spread(df).join(F.broadcast(carried), keys + [CHUNK], "left")
 
 
 def _agg_type(df: DataFrame, agg: Column) -> str:

@@ -129,7 +129,7 @@ def last_readings(
     per chunk are gathered per sensor, never the whole sensor.
     """
     ch = split_hot_keys(readings, ["id"], "seq", rows_per_chunk, max_chunks)
-    tail = ch.df.withColumn("_rd", F.row_number().over(ch.window(F.col("seq").desc()))).filter(F.col("_rd") <= n)
+    tail = ch.spread(ch.df).withColumn("_rd", F.row_number().over(ch.window(F.col("seq").desc()))).filter(F.col("_rd") <= n)
     w = Window.partitionBy("id").orderBy(F.col("seq").desc())
     return tail.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).select(*readings.columns, "_rank")
 

@@ -160,7 +160,7 @@ def running_fold(
         return add_flags(pd.DataFrame(out, columns=names), doubles)
 
     # One row per chunk of each hot key; split_hot_keys bounds the chunks.
-    joined = ch.df.join(F.broadcast(carried), keys + [CHUNK], "left")
+    joined = ch.spread(ch.df).join(F.broadcast(carried), keys + [CHUNK], "left")
     out = joined.select(*cols, CHUNK, "_carry").groupBy(*keys, CHUNK).applyInPandas(run, out_ddl)
     return restore_nan(out, doubles)
 
