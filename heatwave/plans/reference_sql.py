@@ -23,6 +23,7 @@ SAME_AS = {
     "stream_processing_window_count": "processing_window_count",
     "stream_word_count": "running_word_count",
     "stream_latest_upsert": "jdbc_latest_upsert",
+    "stream_keyed_profile": "keyed_profile",
 }
 
 # Queries written over the lateness classes.
