@@ -48,7 +48,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold about ``max_bytes`` of text, so
     that a task's working memory does not depend on the batch size.  A longer
-    text forms a slice of its own."""
+    text forms a slice of its own.  Workers are kept between tasks, so what Arrow
+    holds unused is given back before and after."""
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(size)
@@ -58,6 +60,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],

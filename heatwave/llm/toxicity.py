@@ -162,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: in
     sample = checkpointed(labelled_sample(docs, labels, per_label).repartition(4, "doc_id"))
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, before = np.zeros((2, BUCKETS), np.int64), np.zeros(BUCKETS, np.int64)
+        seen, before = np.zeros((2, BUCKETS), np.int32), np.zeros(BUCKETS, np.int64)
         for part in text_slices(batches):
             bucket, row, previous = term_buckets(part.column("text"))
             toxic = part.column("toxic").to_numpy() == 1
@@ -170,9 +170,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_terms: in
             np.bitwise_or.at(before, place, np.int64(1) << bit)
             row, bucket = np.divmod(np.unique(row * BUCKETS + bucket), BUCKETS)
             for v in (0, 1):
-                seen[v] += np.bincount(bucket[toxic[row] == v], minlength=BUCKETS)
+                np.add.at(seen[v], bucket[toxic[row] == v], 1)
         at = np.flatnonzero(seen[1])
-        yield pa.record_batch({"bucket": at, "clean": seen[0][at], "toxic": seen[1][at], "before": before[at]})
+        yield pa.record_batch({"bucket": at, "clean": seen[0][at].astype(np.int64), "toxic": seen[1][at].astype(np.int64),
+                               "before": before[at]})
 
     n = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = n.get(0, 0), n.get(1, 0)

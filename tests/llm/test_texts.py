@@ -246,3 +246,16 @@ def test_equal_bylines_stay(spark):
     rows = [(n, "h", "u", page.format(n=n, text=f"text {n} " * 30)) for n in range(12)]
     found = html.extracted(spark.createDataFrame(rows, "page_id bigint, host string, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {n: f"Title {n}\nBy Ann Lee\n" + f"text {n} " * 29 + f"text {n}" for n in range(12)}
+
+
+def test_slicing_gives_back_unused_memory(monkeypatch):
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    from heatwave.llm import text
+
+    given_back = []
+    monkeypatch.setattr(text.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given_back.append(1)))
+    assert len(list(text.text_slices([pa.record_batch({"text": ["a", "b"]})]))) == 1
+    assert len(given_back) == 2
