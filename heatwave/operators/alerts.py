@@ -42,7 +42,10 @@ def _with_previous(readings: DataFrame, rows_per_chunk: int, max_chunks: int) ->
     sensor's previous reading (null for its first)."""
     r = with_temperature(readings)
     ch = split_hot_keys(r, ["id"], "seq", rows_per_chunk, max_chunks)
-    df = carry(ch, {"_last": (F.max(F.struct("seq", "temperature")), "max")})
+    # Maxima of plain columns aggregate by hash; that of a struct would sort
+    # all readings of hot sensors in the tasks that read them.
+    last = F.struct(F.max("seq").alias("seq"), F.max_by("temperature", "seq").alias("temperature"))
+    df = carry(ch, {"_last": (last, "max")})
     prev = F.coalesce(F.lag("temperature").over(ch.window()), F.col("_last.temperature"))
     return ch, df.withColumn("_prev", prev).drop("_last")
 

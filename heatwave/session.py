@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC so that epoch seconds and
 # timestamps convert without a local offset, adaptive execution so that
-# shuffles are coalesced and skewed partitions split at run time.
+# shuffles are coalesced and skewed partitions split at run time, and small
+# file splits, as a task holds what it sends to a large shuffle in memory: a
+# reading takes 9 bytes on disk but over 100 there.
 RECOMMENDED_CONF = {
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
