@@ -27,14 +27,12 @@ SHARD = ("part int, token_start bigint, n_tokens bigint, doc_ids array<bigint>,
 SHARD_TOKENS = 2_000_000
 
 
-def _replaceable(chosen: np.ndarray) -> np.ndarray:
-    """Of overlapping pairs in a row, keep every other one from the left."""
-    at = np.flatnonzero(chosen)
-    if not len(at):
-        return at
+def _replaceable(at: np.ndarray) -> np.ndarray:
+    """Which of the pairs at the ascending places ``at`` to replace: of
+    overlapping ones in a row, every other one from the left."""
     begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
     run = np.repeat(at[begins], np.diff(begins, append=len(at)))
-    return at[(at - run) % 2 == 0]
+    return (at - run) % 2 == 0
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -44,65 +42,75 @@ def compress(ids: np.ndarray, ends: np.ndarray, least: int = 16) -> tuple[np.nda
     symbol of its own, one below the first rule.  Each round counts all
     neighbouring pairs and replaces the frequent ones.  The bound starts at a
     two-thousandth of the input's length and halves with each round down to
-    ``least``; rounds end when no pair occurs so often.
+    ``least``; rounds end when no pair occurs so often.  Once the bound stays the
+    same, only pairs with a symbol of the last round can have become frequent.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     first = int(symbols.max(initial=0)) + 2
     symbols[ends - 1] = first - 1
     closed = np.arange(first) == first - 1
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    bound = len(symbols) >> 10
+    bound, newest = len(symbols) >> 10, None
     while len(symbols) > 1:
         bound = max(least, bound >> 1)
         a, b = symbols[:-1], symbols[1:]
-        bucket = ((a * 0x9E3779B1 + b * 0x85EBCA6B) >> 7) & 0xFFFFF
-        often = (np.bincount(bucket, minlength=1 << 20) >= bound)[bucket] & ~closed[a]
-        pairs = (a[often] << 32) | b[often]
+        if newest is None:
+            bucket = (a.view(np.uint32) * np.uint32(0x9E3779B1) + b.view(np.uint32) * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+            often = (np.bincount(bucket, minlength=1 << 20) >= bound)[bucket]
+        else:
+            recent = symbols >= newest
+            often = recent[:-1] | recent[1:]
+        places = np.flatnonzero(often)
+        places = places[~closed[a[places]]]
+        pairs = (a[places].astype(np.int64) << 32) | b[places]
         distinct, inverse, count = np.unique(pairs, return_inverse=True, return_counts=True)
         kept = count >= bound
         if not kept.any():
             if bound == least:
                 break
             continue
+        newest = len(closed) if bound == least else None
         rule = np.cumsum(kept) - 1 + len(closed)
-        chosen = np.zeros(len(symbols), bool)
-        places = np.flatnonzero(often)
-        chosen[places] = kept[inverse]
-        new = np.zeros(len(symbols), np.int64)
-        new[places] = rule[inverse]
-        at = _replaceable(chosen)
+        chosen = kept[inverse]
+        at, new = places[chosen], rule[inverse[chosen]]
+        free = _replaceable(at)
         left.append(distinct[kept] >> 32)
         right.append(distinct[kept] & 0xFFFFFFFF)
         closed = np.concatenate([closed, closed[right[-1]]])
-        symbols[at] = new[at]
-        symbols = np.delete(symbols, at + 1)
-    return symbols.astype(np.int32), np.concatenate(left), np.concatenate(right), first
+        symbols[at[free]] = new[free]
+        symbols = np.delete(symbols, at[free] + 1)
+    return symbols, np.concatenate(left), np.concatenate(right), first
+
+
+def _ready(left: np.ndarray, right: np.ndarray, first: int) -> Iterator[slice]:
+    """Runs of rules, in order, whose sides are all known once the runs before are."""
+    begin, later = 0, np.maximum(left, right) - first
+    while begin < len(left):
+        waiting = later[begin:] >= begin
+        end = begin + int(np.argmax(waiting)) if waiting.any() else len(left)
+        yield slice(begin, end)
+        begin = end
 
 
 def expansion_lengths(left: np.ndarray, right: np.ndarray, first: int) -> np.ndarray:
     """How many ids each rule stands for."""
     lengths = np.ones(first + len(left), np.int64)
-    todo = np.arange(len(left))
-    while len(todo):
-        ready = np.maximum(left[todo], right[todo]) < first + todo[0]
-        stop = len(todo) if ready.all() else int(np.argmin(ready))
-        now = todo[:stop]
-        lengths[first + now] = lengths[left[now]] + lengths[right[now]]
-        todo = todo[stop:]
+    for run in _ready(left, right, first):
+        lengths[first:][run] = lengths[left[run]] + lengths[right[run]]
     return lengths[first:]
 
 
 def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first: int) -> np.ndarray:
-    """The ids and stop symbols that ``symbols`` stand for."""
-    symbols = symbols.astype(np.int64)
-    sides = np.stack([left, right], axis=1).reshape(-1)
-    while True:
-        rules = symbols >= first
-        if not rules.any():
-            return symbols.astype(np.int32)
-        pool = np.concatenate([symbols, sides])
-        starts = np.where(rules, len(symbols) + 2 * (symbols - first), np.arange(len(symbols)))
-        symbols = gathered(pool, starts, 1 + rules.astype(np.int64))
+    """The ids and stop symbols that ``symbols`` stand for.  Each rule is
+    expanded once, from the rules before it."""
+    lengths = np.concatenate([np.ones(first, np.int64), expansion_lengths(left, right, first)])
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    pool = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+    for run in _ready(left, right, first):
+        sides = np.stack([left[run], right[run]], axis=1).reshape(-1)
+        pool[starts[first:][run][0]:ends[first:][run][-1]] = gathered(pool, starts[sides], lengths[sides])
+    return gathered(pool, starts[symbols], lengths[symbols])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,

@@ -63,6 +63,15 @@ def test_grammar_gives_each_copy_one_symbol():
     assert len(symbols) == 300 and set(grammar.expansion_lengths(left, right, first)[symbols - first]) == {2000}
 
 
+def test_grammar_expands_each_rule_once(monkeypatch):
+    ids = np.tile(np.arange(512, dtype=np.int32), 64)
+    symbols, left, right, first = grammar.compress(ids, np.array([len(ids)]))
+    moved, gathered = [], grammar.gathered
+    monkeypatch.setattr(grammar, "gathered", lambda pool, starts, lengths: moved.append(int(lengths.sum())) or gathered(pool, starts, lengths))
+    assert (grammar.expand(symbols, left, right, first)[:-1] == ids[:-1]).all()
+    assert sum(moved) < 2 * len(ids)
+
+
 def test_token_files(spark, folder, tmp_path):
     path = tokens.tokenizer_path("byte_bpe_50k.json", folder)
     docs = [(i * 7 % 31, t) for i, t in enumerate(TEXTS * 2)]
