@@ -4,10 +4,11 @@ Each document's set of word shingles is hashed under several permutations; of
 each, both the smallest and the largest value are kept.  Bands of these values
 propose pairs, and a pair is linked only after its full sets are compared.
 
-Documents with equal sets are folded into one first.  In a band's bucket a
-few members are compared with all others, then more, and only members that
-are not yet connected; so a large group of copies takes about one comparison
-for each member, and still no proposed link is left out.
+Documents with equal sets are folded into one first.  In a band's bucket one
+member is compared with all others, so a large group of copies takes about
+one comparison for each member.  Members of buckets that this leaves apart are
+then proposed by their rarest shingles instead, which finds every link between
+them and few other pairs.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sets.select(F.explode("bands").alias("bucket"), "id", "n")
         .select("*", (F.row_number().over(order) - 1).alias("place"), F.lead("id").over(order).alias("next"))
         .where("place > 0 or next is not null").drop("next"))
-    shingles = checkpointed(_sets_of(docs, members.select("id").distinct(), words))
+    shingles = stored(_sets_of(docs, members.select("id").distinct(), words), "shingles")
     sketches = sets.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi")
     with short_lived_shuffles(docs.sparkSession):
         group = components_of_members(members, sketches, shingles, percent)
@@ -166,7 +167,7 @@ def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent:
 
     Sketches tell first which pairs can be.  Of the 322 signature values a pair at
     the limit shares ``percent`` on average; the bound lies over five standard
-    deviations lower.
+    deviations lower.  ``pairs`` is read more than once; pass a table.
     """
     values, share = BANDS * ROWS, percent / 100
     most_apart = 2 * values * (1 - share + 7 * (share * (1 - share) / values) ** 0.5)
@@ -193,35 +194,71 @@ def linked(pairs: DataFrame, sketches: DataFrame, shingles: DataFrame, percent:
         n, total = sets.agg(F.count("*"), F.sum("n")).first()
         return 8 * -(-values // 16) * n, 8 * (total or 0)
 
-    pairs = stored(pairs, "pairs")
     likely = stored(_compared(pairs, sketches, sizes(pairs)[0], sketches_alike), "pairs")
     return _compared(likely, shingles, sizes(likely)[1], sets_alike).select("a", "b")
 
 
+def rare_shingles(ids: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets named by shingle: each of ``ids`` with its rarest shingles.
+
+    Two sets that are alike enough have ``percent`` of either in common, so they
+    share one of the few rarest shingles of both.  ``rarer`` counts those of a
+    member that come before the bucket's.  In the bucket of the first shingle
+    that two sets share they have none of these in common, which bounds how alike
+    they are.  A member whose bound is too low even for the smallest set of the
+    bucket is left out, such as an edited copy beside a large group of closer ones.
+    """
+    sets = shingles.join(ids, "id", "left_semi").withColumn("n", F.size("shingles").cast("bigint"))
+    counted = sets.select("id", "n", F.explode("shingles").alias("bucket")).withColumn(
+        "texts", F.count("*").over(Window.partitionBy("bucket")))
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("texts", "bucket"))
+    rare = counted.withColumn("rarity", rarity).where(F.col("rarity") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
+    bucket = Window.partitionBy("bucket")
+    near = (rare.where("texts > 1").select("bucket", "id", "n", (F.col("rarity") - 1).alias("rarer"))
+            .withColumn("least", F.min("n").over(bucket))
+            .where((F.col("n") - F.col("rarer")) * (100 + percent) >= (F.col("n") + F.col("least")) * percent).drop("least"))
+    return near.withColumn("place", F.row_number().over(bucket.orderBy("n", "id")) - 1)
+
+
+def _apart(members: DataFrame, group: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that are not one group yet, with their group as ``comp``."""
+    members = (members.drop("comp").join(group, F.col("id") == F.col("node"), "left")
+               .withColumn("comp", F.coalesce("component", "id")).drop("node", "component"))
+    split = members.groupBy("bucket").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x < y")
+    return checkpointed(members.join(split.select("bucket"), "bucket"))
+
+
+def _pairs(members: DataFrame, first: int, last: int, percent: int) -> DataFrame:
+    """The members at the places from ``first`` to before ``last``, each with the
+    later ones of its buckets that are in other groups and can be alike enough."""
+    centre = members.where((F.col("place") >= first) & (F.col("place") < last)).select(
+        "bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("rarer").alias("ra"),
+        F.col("comp").alias("ca"), F.col("place").alias("pa"))
+    common = F.least(F.col("n") - F.col("rarer"), F.col("na") - F.col("ra"))
+    pairs = (members.join(centre, "bucket").where("place > pa and comp <> ca")
+             .where(common * (100 + percent) >= (F.col("n") + F.col("na")) * percent)
+             .select("a", "na", F.col("id").alias("b"), F.col("n").alias("nb")).distinct())
+    return stored(pairs, "pairs")
+
+
 def components_of_members(members: DataFrame, sketches: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Compare the ``members`` (``bucket``, ``id``, ``n`` and their ``place`` in the
-    bucket) until all of a bucket are connected or compared; returns ``node``
-    and ``component``.  Each round compares ``GROWTH`` times as many members of a
-    bucket with the others."""
-    links, group, first, last = None, None, 0, 1
-    live = members
-    while True:
-        live = live.withColumn("comp", F.col("id")) if group is None else (
-            live.drop("comp").join(group, F.col("id") == F.col("node"), "left")
-            .withColumn("comp", F.coalesce("component", "id")).drop("node", "component"))
-        split = live.groupBy("bucket").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x < y")
-        live = live.join(split.select("bucket"), "bucket")
-        live = checkpointed(live)
-        if live.agg(F.max("place")).first()[0] is None or live.where(F.col("place") > first).isEmpty():
-            break
-        centre = live.where((F.col("place") >= first) & (F.col("place") < last)).select(
-            "bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("comp").alias("ca"), F.col("place").alias("pa"))
-        pairs = (live.join(centre, "bucket").where("place > pa and comp <> ca")
-                 .where(F.least("n", "na") * 100 >= F.greatest("n", "na") * percent)
-                 .select("a", "na", F.col("id").alias("b"), F.col("n").alias("nb")).distinct())
-        new = linked(pairs, sketches, shingles, percent)
-        links = checkpointed(new if links is None else new.union(group.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        group = components(links)
+    bucket) until all of a bucket are connected or cannot be; returns ``node``
+    and ``component``.
+
+    The first round compares one member of each bucket with the others.  Buckets
+    that are still apart go on as buckets of rare shingles, where each round
+    compares ``GROWTH`` times as many members with the others."""
+    pairs = _pairs(members.withColumns({"comp": F.col("id"), "rarer": F.lit(0)}), 0, 1, percent)
+    group = components(linked(pairs, sketches, shingles, percent))
+    left = _apart(members, group).select("id").distinct()
+    live = _apart(checkpointed(rare_shingles(left, shingles, percent)), group)
+    first, last = 0, 1
+    while not live.where(F.col("place") > first).isEmpty():
+        pairs = _pairs(live, first, last, percent)
+        if not pairs.isEmpty():
+            found = linked(pairs, sketches, shingles, percent)
+            group = components(checkpointed(found.union(group.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+            live = _apart(live, group)
         first, last = last, last + GROWTH * (last - first)
-    empty = members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    return empty if group is None else group
+    return group

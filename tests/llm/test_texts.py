@@ -135,6 +135,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {tuple(r) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_compare_few_pairs_beside_a_large_group(spark, monkeypatch):
+    """Copies with many edits, each less than 80 % like any other text, beside a large group of close ones."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(240):
+        text = list(base)
+        for place in rng.sample(range(0, 150, 6), 1 if i < 120 else 8):
+            text[place] = f"new{i}x{place}"
+        docs.append((i, " ".join(text)))
+    compared, linked = [], neardup.linked
+    monkeypatch.setattr(neardup, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    found = neardup.near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 120 else i for i in range(240)}
+    assert sum(compared) < 10 * len(docs)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     assert {r.component_id for r in neardup.near_duplicates(spark.createDataFrame([(1, "a b"), (1, "a b")], DOCS)).collect()} == {1}
