@@ -7,10 +7,12 @@ its time in numpy instead of in a loop over words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2_000_000
@@ -44,13 +46,37 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+#: What a worker keeps between the tasks of a stage, by stage and name.
+_KEPT: dict[int | None, dict[str, Any]] = {}
+
+
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns; made once for all of a stage's tasks in a worker."""
+    things = _KEPT.setdefault(_stage(), {})
+    if name not in things:
+        things[name] = make()
+    return things[name]
+
+
+def release_memory() -> None:
+    """Give back what earlier stages kept in this worker and what Arrow holds unused."""
+    for stage in _KEPT.keys() - {_stage()}:
+        del _KEPT[stage]
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold about ``max_bytes`` of text, so
     that a task's working memory does not depend on the batch size.  A longer
-    text forms a slice of its own.  Workers are kept between tasks, so what Arrow
-    holds unused is given back before and after."""
-    pa.default_memory_pool().release_unused()
+    text forms a slice of its own.  Workers are kept between tasks, so unused
+    memory is given back before and after."""
+    release_memory()
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(size)
@@ -60,7 +86,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from heatwave.llm import grammar, packing, tokens
+from heatwave.llm import grammar, packing, text, tokens
 
 TEXTS = [None, "", "a", " a b", "a  b", "one\n two", "don't 's", "x <|endoftext|> y", "é ́a", "### # #", "the cat sat " * 900]
 
@@ -43,6 +43,17 @@ def test_word_encoder_equals_whole_texts(folder, name):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole(path, t, 0)[:-1] for t in texts]
 
 
+def test_workers_forget_what_earlier_stages_kept(monkeypatch):
+    batch = pa.record_batch({"text": ["a b"]})
+    made = []
+    for stage in (1, 1, 2, 1):
+        monkeypatch.setattr(text, "_stage", lambda stage=stage: stage)
+        assert len(list(text.text_slices([batch]))) == 1
+        text.kept("words", lambda: made.append(stage))
+        assert list(text._KEPT) == [stage]
+    assert made == [1, 2, 1]
+
+
 def test_grammar_round_trip():
     rng = np.random.default_rng(2)
     ids = np.concatenate([np.tile([7, 7, 7, 2], 200), rng.integers(0, 9, 4000)]).astype(np.int32)
