@@ -41,7 +41,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, least: int = 16) -> tuple[np.nda
     The last id of each document, before the offsets ``ends``, becomes a stop
     symbol of its own, one below the first rule.  Each round counts all
     neighbouring pairs and replaces the frequent ones.  The bound starts at a
-    two-thousandth of the input's length and halves with each round down to
+    two-thousandth of the input's length and falls to a quarter with each round, down to
     ``least``; rounds end when no pair occurs so often.  Once the bound stays the
     same, only pairs with a symbol of the last round can have become frequent.
     """
@@ -50,13 +50,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, least: int = 16) -> tuple[np.nda
     symbols[ends - 1] = first - 1
     closed = np.arange(first) == first - 1
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    bound, newest = len(symbols) >> 10, None
+    bound, newest = len(symbols) >> 9, None
     while len(symbols) > 1:
-        bound = max(least, bound >> 1)
+        bound = max(least, bound >> 2)
         a, b = symbols[:-1], symbols[1:]
         if newest is None:
-            bucket = (a.view(np.uint32) * np.uint32(0x9E3779B1) + b.view(np.uint32) * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-            often = (np.bincount(bucket, minlength=1 << 20) >= bound)[bucket]
+            bits = min(20, (8 * len(symbols) // bound).bit_length())
+            bucket = (a.view(np.uint32) * np.uint32(0x9E3779B1) + b.view(np.uint32) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+            often = (np.bincount(bucket, minlength=1 << bits) >= bound)[bucket]
         else:
             recent = symbols >= newest
             often = recent[:-1] | recent[1:]

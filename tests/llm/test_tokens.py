@@ -43,6 +43,16 @@ def test_word_encoder_equals_whole_texts(folder, name):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole(path, t, 0)[:-1] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_beside_line_breaks_are_encoded_once(folder, name):
+    path = tokens.tokenizer_path(name, folder)
+    texts = ["Eins zwei.\nEins drei.\nEins été", "a\r\nb\n\n\nc\t\n\nd\n", "\nÀ\n\u0307b\n<|endoftext|>\nc", "\n\n", "x\u00a0\ny\n\ty"]
+    encoder = tokens.WordEncoder(path)
+    ids, at = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [whole(path, t, 0)[:-1] for t in texts]
+    assert {"\nEins", " zwei.", " drei."} <= encoder.known.keys()
+
+
 def test_workers_forget_what_earlier_stages_kept(monkeypatch):
     batch = pa.record_batch({"text": ["a b"]})
     made = []
